@@ -175,6 +175,25 @@ def truck_training_empty_columns(spark: SparkSession, data_dir: str) -> DataFram
     return empty_columns_frame(table, feature_names(table))
 
 
+def approx_readout_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quartiles of every sensor and histogram bin over the whole panel.
+
+    One pass with a mergeable quantile sketch per column (relative rank error
+    ``1 / accuracy``): each task sketches its rows and only the small sketches
+    are shuffled, so the cost does not depend on how values are spread.
+    """
+    panel = truck_panel(spark, data_dir)
+    cols = [c for c in TRUCKS.value_cols if c in panel.columns and c != "split"]
+    probs = [0.25, 0.5, 0.75]
+    one_row = panel.agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(c, probs, accuracy).alias("q"))
+                          .alias(c) for c in cols])
+    per_column = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("s")) for c in cols]))
+    return (one_row.select(per_column.alias("p"))
+            .where(F.col("p.s.n") > 0)
+            .select(F.col("p.column_name").alias("column_name"), F.col("p.s.n").alias("n"),
+                    *[F.col("p.s.q")[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))]))
+
+
 def truck_validation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_labels(load(spark, data_dir, "truck_labels"))
 

@@ -35,13 +35,14 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     """Write ``df`` as Parquet and return the written table, read back.
 
     Reading back cuts the lineage: later jobs start from the stored files, and
-    a lost executor costs a re-read rather than a recomputation.
+    a lost executor costs a re-read rather than a recomputation.  Partition
+    columns come back in their original place.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 def write_predictions(df: DataFrame, path: str, *, id_col: str = "id", label_col: str = "label",

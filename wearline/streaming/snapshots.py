@@ -50,6 +50,21 @@ def merge_latest(table: VersionedTable, updates: DataFrame, order_cols: Sequence
     table.commit(last_readout(both, order_cols), version)
 
 
+def merge_batches(table: VersionedTable, first: DataFrame, updates: Sequence[DataFrame],
+                  order_cols: Sequence[str]) -> DataFrame:
+    """Start ``table`` with the latest row per asset of ``first``, then merge each update.
+
+    Every merge is a new committed version, so a reader never sees a half
+    merge, and merging the same batch again leaves the rows unchanged.
+    """
+    latest = table.latest_version()
+    start = 0 if latest is None else latest + 1
+    table.commit(last_readout(first, order_cols), start)
+    for i, batch in enumerate(updates, start + 1):
+        merge_latest(table, batch, order_cols, i)
+    return table.read()
+
+
 def replace_rows(table: VersionedTable, updates: DataFrame, version: int) -> None:
     """Upsert where the update is authoritative: it replaces the asset's stored row."""
     current = table.read()
