@@ -46,3 +46,15 @@ def test_balanced_weights_equalise_classes(spark):
     df = spark.createDataFrame([(0,)] * 6 + [(1,)] * 3 + [(2,)], "label int")
     w = {r.label: r.weight for r in balanced_weights(df).collect()}
     assert w == pytest.approx({0: 10 / 18, 1: 10 / 9, 2: 10 / 3})
+
+
+def test_exact_quantiles_narrow_large_columns_to_the_exact_value(spark):
+    from wearline.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(3)
+    a = rng.normal(size=30_000)
+    b = rng.integers(0, 4, size=30_000).astype(float)
+    df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(a, b)], "a double, b double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.333]
+    got = exact_quantiles(df, ["a", "b"], probs, window_rows=500)
+    assert got["a"] == pytest.approx(list(np.quantile(a, probs)), abs=0, rel=1e-12)
+    assert got["b"] == pytest.approx(list(np.quantile(b, probs)), abs=0, rel=1e-12)

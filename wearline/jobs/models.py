@@ -16,7 +16,6 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearline.functions.cleaning import nan_to_null
 from wearline.jobs import drives as D
 from wearline.jobs import trucks as T
 from wearline.learn.pipeline import (
@@ -27,6 +26,7 @@ from wearline.learn.stages import MedianImputer, ModeImputer, most_frequent
 from wearline.metrics.evaluation import PRED, TRUE, classification_report, confusion_matrix, run_summary
 from wearline.operators.keys import ASSET
 from wearline.operators.quality import column_roles, empty_columns
+from wearline.operators.quantiles import quantile_table
 from wearline.profiles import DRIVES, TRUCKS, get_profile
 from wearline.sources.writers import output_dir, write_predictions, write_table
 
@@ -35,15 +35,8 @@ DRIVE_FEATURES = list(D.FEATURES)
 
 
 def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
-    """(column_name, q) per column with a value: exact quantiles of non-missing values.
-
-    The columns are unpivoted so that one grouped aggregate serves all of them.
-    """
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                         nan_to_null(F.col(c)).alias("v")) for c in cols]))
-    return (df.select(pairs.alias("p")).groupBy(F.col("p.column_name").alias("column_name"))
-            .agg(F.percentile("p.v", probs).alias("q"), F.count("p.v").alias("n"))
-            .where(F.col("n") > 0))
+    """(column_name, q, n) per column with a value: exact quantiles of non-missing values."""
+    return quantile_table(df, cols, probs)
 
 
 def _train_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.cleaning import nan_to_null
+from wearline.operators.quantiles import exact_quantiles
 
 
 class _HasStats(Params):
@@ -41,13 +42,16 @@ class _HasStats(Params):
 
 
 def _quantiles(df: DataFrame, cols: list[str], probs: list[float], approx: bool) -> dict[str, list]:
-    """Per column, the given quantiles of its non-missing values (one pass)."""
+    """Per column, the given quantiles of its non-missing values.
+
+    Exact by default (distributed selection, linear interpolation); with
+    ``approx`` one pass of a quantile sketch with relative rank error 1e-4.
+    """
     if not cols:
         return {}
-    if approx:
-        aggs = [F.percentile_approx(nan_to_null(c), probs, 10_000).alias(c) for c in cols]
-    else:
-        aggs = [F.percentile(nan_to_null(c), probs).alias(c) for c in cols]
+    if not approx:
+        return exact_quantiles(df, cols, probs)
+    aggs = [F.percentile_approx(nan_to_null(c), probs, 10_000).alias(c) for c in cols]
     row = df.agg(*aggs).first()
     return {c: (row[c] if row is not None else None) for c in cols}
 
