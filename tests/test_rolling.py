@@ -75,3 +75,17 @@ def test_assets_never_mix(spark):
     assert out[(2, 0.5)].sensor_171_0_rolling_std is None
     assert out[(2, 0.5)].sensor_171_0_diff is None
     assert out[(1, 5.0)].sensor_171_0_rolling_mean == 3.0
+
+
+def test_forward_fill_carries_values_across_hot_asset_buckets(spark, data_root):
+    from wearline.operators.fill import forward_fill
+    folder = table_dir(data_root, "odd")
+    rows = canonical_rows(load(spark, folder, "truck_readouts"), TRUCKS)
+    order = value_order(rows, TRUCKS)
+    cols = ["sensor_171_0", "sensor_666_0", "sensor_427_0", "sensor_837_0"]
+    # thin the sensors so that many gaps begin a bucket
+    sparse = rows.withColumns({c: F.when(F.xxhash64(ASSET, TIME, F.lit(c)) % 3 == 0, F.col(c)) for c in cols})
+    fallback = {c: -1.0 for c in cols}
+    split = forward_fill(sparse, cols, fallback, order_cols=order, max_group_rows=40).select(ASSET, TIME, *cols)
+    whole = forward_fill(sparse, cols, fallback, order_cols=order, max_group_rows=10**9).select(ASSET, TIME, *cols)
+    assert_same_rows(split, whole, [ASSET, TIME])
