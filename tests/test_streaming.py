@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, table_dir
 from wearline.jobs import drives, streams, trucks
+from wearline.jobs.tables import load
 
 
 def test_drive_snapshot_stream_equals_batch(spark, data_root):
@@ -28,3 +29,32 @@ def test_truck_trend_stream_equals_latest_batch_features(spark, data_root):
     latest = feats.groupBy("Asset_ID").agg(F.max("time").alias("time"))
     want = feats.join(latest, ["Asset_ID", "time"]).select(*got.columns)
     assert_same_rows(got, want, ["Asset_ID"], rel=1e-9)
+
+
+def test_drive_snapshot_stream_resumes_after_a_stop(spark, data_root, tmp_path):
+    import os
+
+    from wearline.operators.keys import ASSET
+    from wearline.profiles import DRIVES
+    from wearline.sources.schemas import DRIVE_DAYS
+    from wearline.streaming.snapshots import file_stream, latest_record_stream
+    from wearline.streaming.tables import VersionedTable
+
+    folder = table_dir(data_root, "odd")
+    days = load(spark, folder, "drive_days")
+    drop = os.path.join(str(tmp_path), "drop")
+    early = days.where(F.col("date") < F.lit("2024-07-01").cast("date"))
+    late = days.where(~(F.col("date") < F.lit("2024-07-01").cast("date")))
+    # the later file also re-sends some early rows, as repeats
+    late = late.unionByName(early.limit(20))
+    table = VersionedTable(spark, os.path.join(str(tmp_path), "table"))
+    ck = os.path.join(str(tmp_path), "checkpoint")
+    early.write.mode("append").parquet(drop)
+    latest_record_stream(file_stream(spark, drop, DRIVE_DAYS, "*.parquet"), DRIVES, table, ck).awaitTermination()
+    first = table.latest_version()
+    late.write.mode("append").parquet(drop)
+    latest_record_stream(file_stream(spark, drop, DRIVE_DAYS, "*.parquet"), DRIVES, table, ck).awaitTermination()
+    assert table.latest_version() > first
+    got = table.read()
+    want = drives.drive_last_readout(spark, folder)
+    assert_same_rows(got.select(*want.columns), want, [ASSET])
