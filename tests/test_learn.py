@@ -58,3 +58,20 @@ def test_exact_quantiles_narrow_large_columns_to_the_exact_value(spark):
     got = exact_quantiles(df, ["a", "b"], probs, window_rows=500)
     assert got["a"] == pytest.approx(list(np.quantile(a, probs)), abs=0, rel=1e-12)
     assert got["b"] == pytest.approx(list(np.quantile(b, probs)), abs=0, rel=1e-12)
+
+
+def test_approximate_quartiles_stay_within_one_percent_of_rank(spark, data_root):
+    from tests.conftest import table_dir
+    from wearline.jobs import trucks
+    folder = table_dir(data_root, "sf0.01")
+    got = {r.column_name: r for r in trucks.approx_readout_quantiles(spark, folder).collect()}
+    panel = trucks.truck_panel(spark, folder).toPandas()
+    assert got
+    for c, r in got.items():
+        x = np.sort(panel[c].dropna().to_numpy(dtype=float))
+        assert r.n == len(x) and r.q25 <= r.q50 <= r.q75
+        for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert v in set(x)
+            lo, hi = np.searchsorted(x, v, "left"), np.searchsorted(x, v, "right")
+            target = q * len(x)
+            assert lo - 0.01 * len(x) <= target <= hi + 0.01 * len(x)

@@ -17,9 +17,12 @@ COLS = list(TRUCKS.trend_cols)
 
 
 def _brute(panel: pd.DataFrame, cols: list[str], window: int) -> pd.DataFrame:
-    out = []
+    out = {ASSET: [], TIME: []}
+    for c in cols:
+        for s in ("rolling_mean", "rolling_std", "diff"):
+            out[f"{c}_{s}"] = []
     for _, g in panel.sort_values([ASSET, TIME]).groupby(ASSET, sort=False):
-        res = {ASSET: g[ASSET].to_numpy(), TIME: g[TIME].to_numpy()}
+        res = {ASSET: list(g[ASSET]), TIME: list(g[TIME])}
         for c in cols:
             v = g[c].to_numpy(dtype=float)
             means, stds = [], []
@@ -32,8 +35,9 @@ def _brute(panel: pd.DataFrame, cols: list[str], window: int) -> pd.DataFrame:
             res[f"{c}_rolling_std"] = stds
             prev = np.concatenate([[np.nan], v[:-1]])
             res[f"{c}_diff"] = [None if (np.isnan(a) or np.isnan(b)) else a - b for a, b in zip(v, prev)]
-        out.append(pd.DataFrame(res))
-    return pd.concat(out, ignore_index=True)
+        for k, vals in res.items():
+            out[k].extend(vals)
+    return pd.DataFrame(out)
 
 
 def test_rolling_matches_brute_force(spark, data_root):

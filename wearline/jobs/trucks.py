@@ -175,12 +175,13 @@ def truck_training_empty_columns(spark: SparkSession, data_dir: str) -> DataFram
     return empty_columns_frame(table, feature_names(table))
 
 
-def approx_readout_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_readout_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate quartiles of every sensor and histogram bin over the whole panel.
 
-    One pass with a mergeable quantile sketch per column (relative rank error
-    ``1 / accuracy``): each task sketches its rows and only the small sketches
-    are shuffled, so the cost does not depend on how values are spread.
+    One pass with a mergeable quantile sketch per column (rank error at most
+    ``n / accuracy``, a tenth of the 1% allowed by default): each task
+    sketches its rows and only the small sketches are shuffled, so the cost
+    does not depend on how values are spread.
     """
     panel = truck_panel(spark, data_dir)
     cols = [c for c in TRUCKS.value_cols if c in panel.columns and c != "split"]
