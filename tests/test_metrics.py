@@ -11,6 +11,7 @@ from wearline.profiles import DRIVES, TRUCKS
 
 
 def _pairs(seed: int, n: int, k: int):
+    """Made-up prediction pairs, seeded."""
     rnd = random.Random(seed)
     rows = []
     for run in ("a", "b"):

@@ -22,6 +22,7 @@ def _trucks(spark, rows):
 
 
 def test_exact_repeats_count_once_and_greatest_row_wins(spark):
+    # made-up readouts for this test
     rows = [
         (1, 1.0, 5.0, 1.0, "train"), (1, 1.0, 5.0, 1.0, "train"),   # exact repeat
         (1, 2.0, None, 9.0, "train"), (1, 2.0, 3.0, 0.0, "train"),  # NULL is lowest in the first column
@@ -42,6 +43,7 @@ def test_nan_becomes_null_in_truck_panel(spark):
 
 
 def test_drive_text_compares_by_code_point_and_keeps_case(spark):
+    # made-up drive records for this test
     df = spark.createDataFrame(
         [("S1", "2020-01-01", "a", 1, 0), ("S1", "2020-01-01", "B", 1, 0), ("s1", "2020-01-01", "a", 1, 1)],
         "serial_number string, date string, model string, capacity_bytes bigint, failure int",

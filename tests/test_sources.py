@@ -32,6 +32,7 @@ def test_csv_with_schema_round_trips_drive_days(spark, data_root, tmp_path):
 
 def test_csv_inference_reads_missing_tokens_and_dates(spark, tmp_path):
     path = os.path.join(str(tmp_path), "raw.csv")
+    # a made-up raw export with missing-value tokens
     with open(path, "w") as f:
         f.write("serial_number,date,failure,smart_5_raw,smart_255_raw,model\n")
         f.write("S1,2021-03-01,0,NA,,m1\n")
