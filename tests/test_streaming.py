@@ -58,3 +58,19 @@ def test_drive_snapshot_stream_resumes_after_a_stop(spark, data_root, tmp_path):
     got = table.read()
     want = drives.drive_last_readout(spark, folder)
     assert_same_rows(got.select(*want.columns), want, [ASSET])
+
+
+def test_failure_anchor_stream_with_a_lateness_bound_matches_batch(spark, data_root, tmp_path):
+    import os
+
+    from wearline.profiles import DRIVES
+    from wearline.sources.schemas import DRIVE_DAYS
+    from wearline.streaming.snapshots import anchors_of, failure_anchor_stream, file_stream
+    from wearline.streaming.tables import VersionedTable
+
+    folder = table_dir(data_root, "odd")
+    table = VersionedTable(spark, os.path.join(str(tmp_path), "table"))
+    raw = file_stream(spark, folder, DRIVE_DAYS, "drive_days*.parquet")
+    failure_anchor_stream(raw, DRIVES, table, os.path.join(str(tmp_path), "ck"),
+                          max_lateness="3650 days").awaitTermination()
+    assert_same_rows(anchors_of(table.read()), drives.drive_last_failure(spark, folder), ["Asset_ID"])

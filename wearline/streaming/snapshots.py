@@ -106,18 +106,31 @@ def latest_record_stream(raw: DataFrame, profile: FleetProfile, table: Versioned
 
 
 def failure_anchor_stream(raw: DataFrame, profile: FleetProfile, table: VersionedTable,
-                          checkpoint: str, interval: str | None = None) -> StreamingQuery:
+                          checkpoint: str, interval: str | None = None,
+                          max_lateness: str | None = None) -> StreamingQuery:
     """Keep ``table`` equal to the set of (asset, day) whose panel row failed.
 
     The panel's winning row of a day is decided by (model, capacity, failure)
     before any later column, so the state per drive-day is that small prefix;
-    each batch re-decides the days it touched.
+    each batch re-decides the days it touched.  Without ``max_lateness`` the
+    state keeps every day, so any late re-send is handled exactly.  With it
+    (for example ``"30 days"``) the record date becomes a watermark: Spark
+    drops the state of days older than the newest date minus the lateness,
+    and records for such days are ignored when they arrive.
     """
     rows = canonical_rows(raw, profile)
     prefix = [c for c in value_order(rows, profile)]
     prefix = prefix[: prefix.index("failure") + 1]
-    day = (rows.groupBy(ASSET, TIME).agg(F.max(F.struct(*[F.col(c) for c in prefix])).alias("_w"))
-           .select(ASSET, TIME, (F.col("_w.failure") == 1).alias("failed")))
+    winner = F.max(F.struct(*[F.col(c) for c in prefix])).alias("_w")
+    if max_lateness is None:
+        day = rows.groupBy(ASSET, TIME).agg(winner)
+    else:
+        if profile.time_kind != "date":
+            raise ValueError("max_lateness needs calendar dates as the time column")
+        stamped = rows.withColumn("_event", F.col(TIME).cast("timestamp")).withWatermark("_event", max_lateness)
+        day = (stamped.groupBy(ASSET, "_event").agg(winner)
+               .withColumn(TIME, F.to_date("_event")).drop("_event"))
+    day = day.select(ASSET, TIME, (F.col("_w.failure") == 1).alias("failed"))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         current = table.read()
