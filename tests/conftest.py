@@ -55,6 +55,8 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "isoformat") and not isinstance(v, str):
@@ -69,12 +71,14 @@ def rows_of(df: DataFrame | pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object).where(pd.notna(pdf[columns]), None)
     out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
     return sorted(out, key=lambda r: tuple((v is None, str(v) if not isinstance(v, (int, float)) else v)
-                                           for v in r))
+                                           for v in r if not isinstance(v, tuple)))
 
 
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
         return a == b or math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     return a == b

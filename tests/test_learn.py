@@ -75,3 +75,15 @@ def test_approximate_quartiles_stay_within_one_percent_of_rank(spark, data_root)
             lo, hi = np.searchsorted(x, v, "left"), np.searchsorted(x, v, "right")
             target = q * len(x)
             assert lo - 0.01 * len(x) <= target <= hi + 0.01 * len(x)
+
+
+def test_one_hot_has_one_entry_per_training_category_and_zeros_when_unseen(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    from wearline.learn.pipeline import PreprocessConfig, preprocess_stages
+    train = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, None)], "x double, c string")
+    model = Pipeline(stages=preprocess_stages(["x"], ["c"], config=PreprocessConfig(scale=False))).fit(train)
+    rows = spark.createDataFrame([(1.0, "a"), (1.0, "b"), (1.0, "z")], "x double, c string")
+    got = [r.f for r in model.transform(rows).select(vector_to_array("features").alias("f")).collect()]
+    assert got == [[1.0, 1.0, 0.0], [1.0, 0.0, 1.0], [1.0, 0.0, 0.0]]
