@@ -43,3 +43,12 @@ def test_drive_flow_reports_both_evaluation_splits(spark, data_root):
     assert set(rows) <= {"val", "test"} and rows
     for r in rows.values():
         assert r.rows > 0 and 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.macro_f1 <= 1.0 and r.total_cost >= 0
+
+
+def test_parameter_search_chooses_the_lowest_mean_fold_cost(spark, data_root):
+    folder = table_dir(data_root, "sf0.001")
+    rows = models.parameter_search(spark, folder).collect()
+    assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
+    best = min(rows, key=lambda r: r.mean_fold_cost)
+    assert [r for r in rows if r.chosen][0].mean_fold_cost == best.mean_fold_cost
+    assert all(r.mean_fold_cost >= 0 for r in rows)
