@@ -32,7 +32,7 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def byte_range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of data[start:end], taken in eight bytes at a time over all words at once."""
     eights = np.ndarray(len(data), np.dtype("<u8"), np.concatenate([data, np.zeros(8, np.uint8)]).data, strides=(1,))
     length = end - start
@@ -99,7 +99,7 @@ class WordTable:
     @property
     def hashes(self) -> np.ndarray:
         if self._hashes is None:
-            self._hashes = _word_hashes(self.data, self.start, self.end)
+            self._hashes = byte_range_hashes(self.data, self.start, self.end)
         return self._hashes
 
     def window_hashes(self, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
