@@ -4,7 +4,8 @@ The pieces that the split pattern cuts (a word with its leading space, digits, s
 with array operations, and each distinct piece of a batch is encoded once.  Pieces start as one row per byte.  A
 recursive query joins neighbouring rows to the merge table, contracts the leftmost pair of least rank of each
 piece, and repeats this until no pair of a piece can merge.  Decoding joins ids to their bytes and strings
-these together in order.
+these together in order.  DuckDB runs one thread, so it takes rows in the order that they were sorted to; it
+holds bytes as characters of the same number.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from functools import lru_cache
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x2
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Rows that one recursive query starts from, and the longest piece it takes: its rows grow with the square of a piece.
 _QUERY_BYTES, _LONGEST = 400_000, 64
+#: Texts encoded at once, and pieces whose ids a process keeps for the next ones.
+_SLICE_BYTES, _REMEMBERED = 24 << 20, 500_000
 
 _ENCODE = """
 with recursive parts(step, piece, pos, id, next) as (
@@ -50,7 +53,10 @@ with recursive parts(step, piece, pos, id, next) as (
 ends as (select piece, max(step) as step from parts group by piece)
 select list(id order by pos) as ids from parts join ends using (piece, step) group by piece order by piece
 """
-_DECODE = "select row, list(bytes order by pos) as parts from tokens join vocabulary using (id) group by row order by row"
+_DECODE = """
+select row, string_agg(bytes, '') as text
+from (select row, bytes from tokens join vocabulary using (id) order by row, pos) group by row order by row
+"""
 
 
 @lru_cache(1)
@@ -103,13 +109,14 @@ class Codec:
     """Merge table and vocabulary of one rank file, in an in-memory DuckDB of one thread."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.tokens = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
+        self.seen: dict[bytes, bytes] = {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = [(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         pairs = pa.table({"pair": [m[0] for m in merges], "rank": pa.array([m[1] for m in merges], pa.int32())})
-        tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.binary())})
+        tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [token.decode("latin-1") for token in ranks]})
         self.db.register("given_pairs", pairs)
         self.db.register("given_tokens", tokens)
         self.db.sql("create table merges as from given_pairs")
@@ -127,52 +134,57 @@ class Codec:
             "pos": (np.arange(len(ids)) - np.repeat(end - size, size)).astype(np.int32), "id": ids, "next": following.astype(np.int32)}))
         return self.db.sql(_ENCODE).to_arrow_table()["ids"].combine_chunks()
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece.  A piece that is a token is that token; the few very long ones go to tiktoken."""
-        out: list[np.ndarray] = [None] * len(pieces)
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as packed 32-bit integers.  A piece that is a token is that token; the few very long ones go to tiktoken."""
+        if len(self.seen) > _REMEMBERED:
+            self.seen.clear()
+        out = [self.tokens.get(piece, self.seen.get(piece)) for piece in pieces]
         left, size = [], 0
-        for i, piece in enumerate(pieces):
-            if piece in self.ranks:
-                out[i] = np.array([self.ranks[piece]], np.int32)
-            elif len(piece) > _LONGEST:
-                out[i] = np.array(self.long.encode_ordinary(piece.decode()), np.int32)
-            else:
-                left.append(i)
-                size += len(piece)
+        for i, ids in enumerate(out):
+            if ids is None:
+                piece = pieces[i]
+                if len(piece) > _LONGEST:
+                    out[i] = np.array(self.long.encode_ordinary(piece.decode()), np.int32).tobytes()
+                else:
+                    left.append(i)
+                    size += len(piece)
             if left and (size > _QUERY_BYTES or i == len(pieces) - 1):
                 found = self._query([pieces[k] for k in left])
-                ids, cut = found.flatten().to_numpy(), found.offsets.to_numpy()
-                for k, a, b in zip(left, cut[:-1].tolist(), cut[1:].tolist()):
-                    out[k] = ids[a:b]
+                ids, cut = found.flatten().to_numpy().tobytes(), (4 * found.offsets.to_numpy()).tolist()
+                for k, a, b in zip(left, cut, cut[1:]):
+                    out[k] = self.seen[pieces[k]] = ids[a:b]
                 left, size = [], 0
         return out
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text."""
-        known: dict[int, int] = {}
-        pieces: list[bytes] = []
-        codes, counts = [], [np.zeros(1, np.int64)]
-        for _, _, data, offsets in slices(texts):
-            start = piece_starts(data, offsets)
-            end = np.append(start[1:], len(data))
-            unique, first, inverse = np.unique(byte_range_hashes(data, start, end), return_index=True, return_inverse=True)
-            number = np.zeros(len(unique), np.int32)
-            for i, (key, a, b) in enumerate(zip(unique.tolist(), start[first].tolist(), end[first].tolist())):
-                number[i] = known.setdefault(key, len(pieces))
-                if number[i] == len(pieces):
-                    pieces.append(data[a:b].tobytes())
-            codes.append((number[inverse], np.searchsorted(start, offsets)))
-        encoded = self.encode_pieces(pieces)
-        size = np.array([len(x) for x in encoded], np.int64)
-        begin = np.cumsum(size) - size
-        ids = np.concatenate([*encoded, np.zeros(0, np.int32)])
-        values = [np.zeros(0, np.int32)]
-        for code, row in codes:
-            n = size[code]
-            total = np.concatenate([[0], np.cumsum(n)])
-            values.append(ids[np.arange(total[-1]) + np.repeat(begin[code] - total[:-1], n)])
-            counts.append(np.diff(total[row]))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), pa.array(np.concatenate(values)))
+        parts = [self._encode_slice(data, offsets) for _, _, data, offsets in slices(texts, _SLICE_BYTES)]
+        counts = np.concatenate([np.zeros(1, np.int64), *(n for n, _ in parts)])
+        ids = np.concatenate([np.zeros(0, np.int32), *(ids for _, ids in parts)])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), pa.array(ids))
+
+    def _encode_slice(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens per row, and all their ids."""
+        starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        rows = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+        for first, _, part, cuts in slices(rows, 1 << 20):
+            start = piece_starts(part, cuts)
+            starts.append(start + offsets[first])
+            hashes.append(byte_range_hashes(part, start, np.append(start[1:], len(part))))
+        start = np.concatenate(starts)
+        if not len(start):
+            return np.zeros(len(offsets) - 1, np.int64), np.zeros(0, np.int32)
+        code, unique = pd.factorize(np.concatenate(hashes))
+        example = np.empty(len(unique), np.int64)
+        example[code] = np.arange(len(code))
+        raw, end = data.tobytes(), np.append(start[1:], len(data))
+        encoded = self.encode_pieces([raw[a:b] for a, b in zip(start[example].tolist(), end[example].tolist())])
+        size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        begin, n = np.cumsum(size) - size, size[code]
+        total = np.concatenate([[0], np.cumsum(n)])
+        place = np.repeat((begin[code] - total[:-1]).astype(np.int32), n)
+        place += np.arange(total[-1], dtype=np.int32)
+        return np.diff(total[np.searchsorted(start, offsets)]), np.frombuffer(b"".join(encoded), np.int32)[place]
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The bytes of each row of ids."""
@@ -185,9 +197,8 @@ class Codec:
             self.db.register("tokens", pa.table({
                 "row": np.repeat(np.arange(len(n), dtype=np.int32), n),
                 "pos": (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32), "id": part.flatten()}))
-            texts = np.full(len(n), b"", object)
-            texts[n > 0] = pc.binary_join(self.db.sql(_DECODE).to_arrow_table()["parts"].combine_chunks(), b"").to_pylist()
-            out += texts.tolist()
+            found = iter(self.db.sql(_DECODE).to_arrow_table()["text"].to_pylist())
+            out += [next(found).encode("latin-1") if k else b"" for k in n.tolist()]
             first = last
         return pa.array(out, pa.binary())
 
