@@ -82,7 +82,7 @@ class QualityModel:
     def scores(self, found: np.ndarray) -> np.ndarray:
         return np.interp(self.raw_scores(found), self.raw, self.calibrated)
 
-    def score(self, found: str) -> Column:
+    def score(self, found: str | Column) -> Column:
         model = self
 
         @F.arrow_udf("double")
@@ -165,14 +165,19 @@ def held_out(doc: str) -> Column:
     return F.crc32(F.col(doc).cast("string").cast("binary")) % 4 == 2
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, *, doc: str = "doc_id", text: str = "text", label: str = "quality", threshold: float = 0.7) -> DataFrame:
+def learned_quality(documents: DataFrame, labels: DataFrame, *, doc: str = "doc_id", text: str = "text", label: str = "quality") -> tuple[DataFrame, QualityModel]:
+    """The statistics of all documents (columns key, found), written once, and a model of those with a label that isn't held out."""
+    found = stored(documents.select(F.col(doc).alias("key"), statistics(text).alias("found")))
+    known = labels.select(F.col(doc).alias("key"), F.col(label).alias("label")).where(~held_out("key"))
+    return found, fit_quality(found.join(known, "key"))
+
+
+def quality_scores(documents: DataFrame, labels: DataFrame, *, doc: str = "doc_id", threshold: float = 0.7, **columns) -> DataFrame:
     """Per row: id, held_out, score from 0 to 1 and predicted (1 from `threshold` on), by a model fitted on the other labels.
 
     Null and empty texts have statistics of 0 and are scored like all others.  Repeated rows get equal scores.
     """
-    found = stored(documents.select(F.col(doc).alias("key"), statistics(text).alias("found")))
-    known = labels.select(F.col(doc).alias("key"), F.col(label).alias("label")).where(~held_out("key"))
-    model = fit_quality(found.join(known, "key"))
+    found, model = learned_quality(documents, labels, doc=doc, **columns)
     return found.select(F.col("key").alias(doc), held_out("key").alias("held_out"), model.score("found").alias("score")) \
         .withColumn("predicted", F.when(F.col("score") >= threshold, 1).otherwise(0))
 
@@ -182,7 +187,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_scores(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
-def good_documents(documents: DataFrame, labels: DataFrame, *, doc: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def good_documents(documents: DataFrame, labels: DataFrame, *, text: str = "text", threshold: float = 0.7, **columns) -> DataFrame:
     """The documents that the classifier doesn't reject, with all columns as they were."""
-    kept = quality_scores(documents, labels, doc=doc, text=text, **options).where("predicted = 1").select(doc).distinct()
-    return documents.join(kept, doc, "left_semi")
+    _, model = learned_quality(documents, labels, text=text, **columns)
+    return documents.where(model.score(statistics(text)) >= threshold)
