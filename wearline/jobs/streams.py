@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.keys import ASSET, TIME
 from wearline.profiles import DRIVES, TRUCKS
+from wearline.sources.readers import table_path
 from wearline.sources.schemas import DRIVE_DAYS, TRUCK_READOUTS
 from wearline.sources.writers import output_dir
 from wearline.streaming.snapshots import (
@@ -33,18 +34,18 @@ def _keys_first(df: DataFrame) -> DataFrame:
 
 
 def streaming_drive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = file_stream(spark, data_dir, DRIVE_DAYS, "drive_days*.parquet")
+    raw = file_stream(spark, table_path(data_dir, "drive_days"), DRIVE_DAYS)
     table = _drain(spark, "drive_snapshot_stream", lambda t, ck: latest_record_stream(raw, DRIVES, t, ck))
     return _keys_first(table.read())
 
 
 def streaming_failure_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = file_stream(spark, data_dir, DRIVE_DAYS, "drive_days*.parquet")
+    raw = file_stream(spark, table_path(data_dir, "drive_days"), DRIVE_DAYS)
     table = _drain(spark, "failure_anchor_stream", lambda t, ck: failure_anchor_stream(raw, DRIVES, t, ck))
     return anchors_of(table.read())
 
 
 def streaming_truck_trend_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = file_stream(spark, data_dir, TRUCK_READOUTS, "truck_readouts*.parquet")
+    raw = file_stream(spark, table_path(data_dir, "truck_readouts"), TRUCK_READOUTS)
     table = _drain(spark, "truck_trend_stream", lambda t, ck: trend_snapshot_stream(raw, TRUCKS, t, ck))
     return table.read()

@@ -1,45 +1,42 @@
 """Streaming snapshots: latest record, failure anchor and trend features per asset.
 
 Files arrive in a folder and are read as a stream in any order, with exact
-repeats and late records.  Per-asset state is bounded: the latest record per
-drive, the winning (model, capacity, failure) prefix per drive-day, or the
-last ``window`` readings per truck.  Each micro-batch upserts the changed
-assets into a ``VersionedTable``; progress and state live in the checkpoint
-folder, so a stopped query resumes where it left off.
+repeats and late records.  Each micro-batch upserts the changed assets into a
+``VersionedTable`` by rules that give the same rows when a batch is repeated;
+progress lives in the checkpoint folder, so a stopped query resumes where it
+left off.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from wearline.functions.cleaning import is_floating, nan_to_null
 from wearline.functions.histogram import histogram_center
 from wearline.operators.keys import ASSET, TIME
-from wearline.operators.panel import canonical_rows, value_order
+from wearline.operators.panel import canonical_rows, keep_greatest, value_order
 from wearline.operators.rolling import latest_with_trends
 from wearline.operators.snapshot import last_readout
 from wearline.profiles import FleetProfile
-from wearline.streaming.tables import VersionedTable
+from wearline.streaming.tables import VersionedTable, hadoop_path
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files matching ``file_glob`` in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder that part files arrive in, read as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    files, location, _ = hadoop_path(spark, path)
+    if files.getFileStatus(location).isFile():  # a stream reads folders, so choose the file in its own
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
+    return reader.parquet(path)
 
 
-def merge_latest(table: VersionedTable, updates: DataFrame, order_cols: Sequence[str], version: int) -> None:
+def merge_latest(table: VersionedTable, updates: DataFrame, order_cols: Sequence[str]) -> None:
     """Upsert: per asset keep the newer of the stored row and the update.
 
     On equal times the greatest row by ``order_cols`` wins, so merging the
@@ -47,7 +44,7 @@ def merge_latest(table: VersionedTable, updates: DataFrame, order_cols: Sequence
     """
     current = table.read()
     both = updates if current is None else current.unionByName(updates.select(*current.columns))
-    table.commit(last_readout(both, order_cols), version)
+    table.commit(last_readout(both, order_cols))
 
 
 def merge_batches(table: VersionedTable, first: DataFrame, updates: Sequence[DataFrame],
@@ -57,32 +54,20 @@ def merge_batches(table: VersionedTable, first: DataFrame, updates: Sequence[Dat
     Every merge is a new committed version, so a reader never sees a half
     merge, and merging the same batch again leaves the rows unchanged.
     """
-    latest = table.latest_version()
-    start = 0 if latest is None else latest + 1
-    table.commit(last_readout(first, order_cols), start)
-    for i, batch in enumerate(updates, start + 1):
-        merge_latest(table, batch, order_cols, i)
+    table.commit(last_readout(first, order_cols))
+    for batch in updates:
+        merge_latest(table, batch, order_cols)
     return table.read()
 
 
-def replace_rows(table: VersionedTable, updates: DataFrame, version: int) -> None:
+def replace_rows(table: VersionedTable, updates: DataFrame) -> None:
     """Upsert where the update is authoritative: it replaces the asset's stored row."""
     current = table.read()
     if current is None:
-        table.commit(updates, version)
+        table.commit(updates)
         return
-    kept = current.join(updates.select(ASSET), ASSET, "left_anti")
-    table.commit(kept.unionByName(updates.select(*current.columns)), version)
-
-
-def _ordering_struct(rows: DataFrame, order_cols: Sequence[str]) -> F.Column:
-    """A struct whose maximum is the latest row, then the greatest by the panel rule."""
-    keys = [F.col(TIME).isNull().alias("_tnull"), F.col(TIME).alias("_t")]
-    for i, c in enumerate(order_cols):
-        keys.append((nan_to_null(c) if is_floating(rows.schema, c) else F.col(c)).alias(f"_k{i}"))
-    keys += [F.isnan(F.col(c)).alias(f"_n{i}") for i, c in enumerate(order_cols) if is_floating(rows.schema, c)]
-    keys.append(F.struct(*[F.col(c) for c in rows.columns]).alias("row"))
-    return F.struct(*keys)
+    kept = current.join(updates.select(ASSET).distinct(), ASSET, "left_anti")
+    table.commit(kept.unionByName(updates.select(*current.columns)))
 
 
 def _run(query_writer, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -97,12 +82,11 @@ def latest_record_stream(raw: DataFrame, profile: FleetProfile, table: Versioned
     """Keep ``table`` equal to the latest panel row per asset as records stream in."""
     rows = canonical_rows(raw, profile)
     order = value_order(rows, profile)
-    best = rows.groupBy(ASSET).agg(F.max(_ordering_struct(rows, order)).alias("_m")).select("_m.row.*")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        replace_rows(table, batch, epoch)
+        merge_latest(table, batch, order)
 
-    return _run(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
+    return _run(rows.writeStream.foreachBatch(upsert), checkpoint, interval)
 
 
 def failure_anchor_stream(raw: DataFrame, profile: FleetProfile, table: VersionedTable,
@@ -136,10 +120,10 @@ def failure_anchor_stream(raw: DataFrame, profile: FleetProfile, table: Versione
         current = table.read()
         failed = batch.where(F.col("failed")).select(ASSET, TIME)
         if current is None:
-            table.commit(failed, epoch)
+            table.commit(failed)
             return
         kept = current.join(batch.select(ASSET, TIME), [ASSET, TIME], "left_anti")
-        table.commit(kept.unionByName(failed), epoch)
+        table.commit(kept.unionByName(failed))
 
     return _run(day.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
 
@@ -150,49 +134,40 @@ def anchors_of(failure_days: DataFrame) -> DataFrame:
             .agg(F.max(TIME).alias("failure_date"), F.count(F.lit(1)).alias("failures")))
 
 
-def _recent_rows(window: int, order_cols: Sequence[str], columns: Sequence[str]):
-    """State function: merge a truck's new readings into its last ``window`` times."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches]
-        if state.exists:
-            parts.append(pd.DataFrame(json.loads(state.get[0]), columns=list(columns)))
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=list(columns))
-        rows = rows.astype(object).where(pd.notna(rows), None)
-        ordered = rows.sort_values([TIME, *order_cols], ascending=[True] + [False] * len(order_cols),
-                                   na_position="last", kind="mergesort")
-        ordered = ordered.drop_duplicates(subset=[TIME], keep="first")
-        recent = ordered.sort_values(TIME, na_position="last", kind="mergesort").tail(window)
-        state.update((json.dumps(recent.to_dict(orient="records")),))
-        yield recent[list(columns)]
-
-    return step
+def _recent_rows(rows: DataFrame, window: int, order_cols: Sequence[str]) -> DataFrame:
+    """The panel rows of each asset's last ``window`` times."""
+    latest = Window.partitionBy(ASSET).orderBy(F.col(TIME).desc_nulls_first())
+    panel = keep_greatest(rows, [ASSET, TIME], list(order_cols))
+    return panel.withColumn("_recent", F.row_number().over(latest)).where(F.col("_recent") <= window).drop("_recent")
 
 
 def trend_snapshot_stream(raw: DataFrame, profile: FleetProfile, table: VersionedTable,
                           checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``table`` equal to each truck's latest trend features and histogram centre.
 
-    State per truck is its last ``window`` distinct readings (the greatest row
-    per time), which is all the latest row's frame can see, so a late reading
-    is placed by its time and repeats change nothing.  The features are then
-    computed with the same Spark expressions as the batch job.
+    A second table beside it holds each truck's last ``window`` distinct readings,
+    which is all that the latest row's frame can see, so a late reading is placed
+    by its time and repeats change nothing.  Both are made with the same Spark
+    expressions as the batch job, and a truck with very many new readings is cut
+    down to its last few before any shuffle by truck.
     """
     rows = canonical_rows(raw, profile)
     order = value_order(rows, profile)
-    columns = rows.columns
-    recent = rows.groupBy(ASSET).applyInPandasWithState(
-        _recent_rows(profile.window, order, columns), rows.schema, "recent string", "update",
-        GroupStateTimeout.NoTimeout)
-    bins = [c for c in profile.histogram_cols if c in columns]
-    stats = [c for c in (profile.trend_cols or ()) if c in columns]
+    bins = [c for c in profile.histogram_cols if c in rows.columns]
+    stats = [c for c in (profile.trend_cols or ()) if c in rows.columns]
+    recent = VersionedTable(table.spark, f"{table.path}-recent")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        snap = latest_with_trends(batch, stats, window=profile.window, order_cols=order)
+        touched = batch.select(ASSET).distinct()
+        known = recent.read()
+        if known is not None:
+            batch = batch.unionByName(known.join(touched, ASSET, "left_semi").select(*batch.columns))
+        replace_rows(recent, _recent_rows(batch, profile.window, order))
+        readings = recent.read().join(touched, ASSET, "left_semi")
+        snap = latest_with_trends(readings, stats, window=profile.window, order_cols=order)
         if bins:
             snap = snap.withColumn("sensor_167_hist_com", histogram_center(bins))
         feats = [f"{c}_{s}" for c in stats for s in ("rolling_mean", "rolling_std", "diff")]
-        out = snap.select(ASSET, TIME, *feats, *(["sensor_167_hist_com"] if bins else []))
-        replace_rows(table, out, epoch)
+        replace_rows(table, snap.select(ASSET, TIME, *feats, *(["sensor_167_hist_com"] if bins else [])))
 
-    return _run(recent.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
+    return _run(rows.writeStream.foreachBatch(upsert), checkpoint, interval)

@@ -2,11 +2,11 @@
 
 A table is a folder of versions, ``v<version>-<token>``; each version is a
 complete Parquet copy of the table, committed when Spark's ``_SUCCESS``
-marker lands.  Readers take the newest committed version.  A stream writes
-version ``epoch`` for each micro-batch, and a replayed epoch after a restart
-finds its version already committed and skips it, so records are neither
-lost nor applied twice.  Nothing is ever deleted; with a table format that
-supports MERGE the same upserts apply in place.
+marker lands.  Readers take the newest committed version.  Every upsert writes
+the next version.  Upserts give the same table when repeated, so a stream that
+stopped between writing a version and logging its batch runs that batch again,
+and records are neither lost nor applied twice.  Nothing is ever deleted; with a
+table format that supports MERGE the same upserts apply in place.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, the path in its terms, and the JVM."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -30,7 +31,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _committed(self) -> list[tuple[int, str]]:
-        fs, root, jvm = _fs(self.spark, self.path)
+        fs, root, jvm = hadoop_path(self.spark, self.path)
         if not fs.exists(root):
             return []
         found = []
@@ -46,15 +47,12 @@ class VersionedTable:
         versions = self._committed()
         return versions[-1][0] if versions else None
 
-    def has_version(self, version: int) -> bool:
-        return any(v == version for v, _ in self._committed())
-
     def read(self) -> DataFrame | None:
         versions = self._committed()
         return self.spark.read.parquet(versions[-1][1]) if versions else None
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` unless that version is already committed."""
-        if self.has_version(version):
-            return
+    def commit(self, df: DataFrame) -> None:
+        """Write ``df`` as the next version."""
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
         df.write.parquet(f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:8]}")
