@@ -8,6 +8,7 @@ loads the saved model, so predictions never refit anything.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,7 +29,8 @@ from wearline.operators.keys import ASSET
 from wearline.operators.quality import column_roles, empty_columns
 from wearline.operators.quantiles import quantile_table
 from wearline.profiles import DRIVES, TRUCKS, get_profile
-from wearline.sources.writers import output_dir, write_predictions, write_table
+from wearline.sources.writers import output_dir, shared_dir, write_predictions, write_table
+from wearline.streaming.tables import VersionedTable
 
 TRUCK_SNAPSHOT_NUMERIC = [c for c in TRUCKS.value_cols if c != "split"]
 DRIVE_FEATURES = list(D.FEATURES)
@@ -158,25 +160,43 @@ def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn(PRED, F.col("prediction").cast("int"))
 
 
-def truck_train_and_score(spark: SparkSession, data_dir: str, profile_name: str = "scania") -> DataFrame:
-    """Main truck flow: trend training table, empty-column pruning, preprocessing with
-    scaling, 50-tree forest; saves the fitted pipeline and writes test predictions."""
-    profile = get_profile(profile_name)
+def _model_list(spark: SparkSession, flow: str, data_dir: str) -> VersionedTable:
+    """Paths of the models that a flow has fitted on a data folder, the newest version last."""
+    data = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return VersionedTable(spark, os.path.join(shared_dir(spark), "wearline", "models", flow, data))
+
+
+def _save_model(spark: SparkSession, flow: str, data_dir: str, model: PipelineModel, base: str) -> PipelineModel:
+    """Save a fitted pipeline, list it once it is complete, and load it back."""
+    path = os.path.join(base, "model")
+    model.save(path)
+    _model_list(spark, flow, data_dir).commit(spark.createDataFrame([(path,)], "path string"))
+    return PipelineModel.load(path)
+
+
+def _saved_model(spark: SparkSession, flow: str, data_dir: str) -> PipelineModel | None:
+    known = _model_list(spark, flow, data_dir).read()
+    return None if known is None else PipelineModel.load(known.first().path)
+
+
+def _truck_main_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     train, base = _stored(spark, T.training_table(spark, data_dir), "truck_train_and_score")
     num, cat = _trend_roles(train)
-    model = _fit_forest(train, profile, num, cat, 50, scale=True)
-    model.save(os.path.join(base, "model"))
+    return _save_model(spark, "truck_main", data_dir, _fit_forest(train, TRUCKS, num, cat, 50, scale=True), base)
+
+
+def truck_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main truck flow: trend training table, empty-column pruning, preprocessing with
+    scaling, 50-tree forest; saves the fitted pipeline and writes test predictions."""
+    model = _truck_main_model(spark, data_dir)
     test = T.scoring_table(spark, data_dir).where(F.col("split") == "test")
-    scored = _predict(PipelineModel.load(os.path.join(base, "model")), test)
-    preds = scored.select(F.col(ASSET).alias("id"), F.col(PRED).alias("label"))
-    return write_predictions(preds, os.path.join(base, "predictions"))
+    preds = _predict(model, test).select(F.col(ASSET).alias("id"), F.col(PRED).alias("label"))
+    return write_predictions(preds, os.path.join(output_dir(spark, "truck_predictions"), "predictions"))
 
 
 def truck_model_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main-flow truck model and the all-zero baseline on validation trucks."""
-    train, base = _stored(spark, T.training_table(spark, data_dir), "truck_model_validation")
-    num, cat = _trend_roles(train)
-    model = _fit_forest(train, TRUCKS, num, cat, 50, scale=True)
+    """The saved main-flow truck model and the all-zero baseline on validation trucks; fits only if none is saved."""
+    model = _saved_model(spark, "truck_main", data_dir) or _truck_main_model(spark, data_dir)
     val = T.scoring_table(spark, data_dir).where(F.col("split") == "validation")
     scored = _predict(model, val)
     pairs = scored.select(F.lit("model").alias("run"), F.col(ASSET).alias("id"),
@@ -216,18 +236,17 @@ def truck_notebook_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_predictions(preds, os.path.join(base, "predictions"))
 
 
-def _drive_forest(spark: SparkSession, data_dir: str, name: str) -> tuple[PipelineModel, str, list[str]]:
-    train, base = _stored(spark, D.horizon_set(spark, data_dir), name)
+def _drive_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
+    train, base = _stored(spark, D.horizon_set(spark, data_dir), "drive_train_and_score")
     num, cat = _drive_feature_roles(train)
     model = _fit_forest(train, DRIVES, num, cat, 200, scale=False, weight=True)
-    model.save(os.path.join(base, "model"))
-    return model, base, num + cat
+    return _save_model(spark, "drive_horizon", data_dir, model, base)
 
 
 def drive_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive notebook flow: class-balanced 200-tree forest on the 60-day run-up set,
     scored on validation and test drives with cost-sensitive metrics."""
-    model, base, _ = _drive_forest(spark, data_dir, "drive_train_and_score")
+    model, base = _drive_forest(spark, data_dir), output_dir(spark, "drive_evaluation")
     evals = D.eval_split(spark, data_dir)
     scored = _predict(model, evals)
     pairs = scored.select("split", F.lit("model").alias("run"), "id",
@@ -239,30 +258,34 @@ def drive_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drive_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the latest record of every test drive with a saved drive model."""
-    _, base, _ = _drive_forest(spark, data_dir, "drive_batch_scoring")
-    model = PipelineModel.load(os.path.join(base, "model"))
+    """Score the latest record of every test drive with the saved drive model; fits one only if none is saved."""
+    model = _saved_model(spark, "drive_horizon", data_dir) or _drive_forest(spark, data_dir)
     test = D.eval_split(spark, data_dir).where(F.col("split") == "test")
     preds = _predict(model, test).select("id", F.col(PRED).alias("label"))
-    return write_predictions(preds, os.path.join(base, "predictions"))
+    return write_predictions(preds, os.path.join(output_dir(spark, "drive_batch_scoring"), "predictions"))
 
 
 DRIVE_MAIN_EXCLUDE = (ASSET, "time", "failure", "failure_date", "days_to_failure", "label")
 
 
-def drive_main_flow_train(spark: SparkSession, data_dir: str, profile_name: str = "backblaze") -> DataFrame:
+def drive_main_flow_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main drive flow: one row per drive, scaled preprocessing, 50-tree forest."""
-    profile = get_profile(profile_name)
     train, base = _stored(spark, D.training_table(spark, data_dir), "drive_main_flow")
     feats = [c for c in train.columns if c not in DRIVE_MAIN_EXCLUDE]
     empty = set(empty_columns(train, feats))
     num, cat = column_roles(train.select(*[c for c in feats if c not in empty]))
-    model = _fit_forest(train, profile, num, cat, 50, scale=True)
+    model = _fit_forest(train, DRIVES, num, cat, 50, scale=True)
     model.save(os.path.join(base, "model"))
     evals = D.eval_trend_table(spark, data_dir)
     return _predict(model, evals).select("split", "id", F.col(PRED).alias("label"))
 
 
+def main_flow(spark: SparkSession, data_dir: str, profile_name: str) -> DataFrame:
+    """The main flow of the fleet that a profile name stands for."""
+    flows = {TRUCKS.name: truck_train_and_score, DRIVES.name: drive_main_flow_train}
+    return flows[get_profile(profile_name).name](spark, data_dir)
+
+
 def parameter_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Cross-validated forest settings with truck-grouped folds, scored by total cost.
 
