@@ -13,13 +13,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, NullType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from wearline.profiles import FleetProfile, get_profile
 from wearline.sources.schemas import REQUIRED, SCHEMAS
 
-# Tokens that mean "missing" in raw CSV files.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "-nan")
+# Fields that mean "missing" in raw CSV files, compared exactly.
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,32 +46,22 @@ def read_fleet_table(spark: SparkSession, path: str, table: str,
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None,
-                   date_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Read a headed CSV file.
-
-    With a schema, columns are bound by name (``enforceSchema=False``), so a
-    reordered file still lands in the right columns.  Without one, types are
-    inferred after normalising missing-value tokens; a column with no value
-    becomes double, and ``date_cols`` are parsed as dates.
+                   date_cols: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> DataFrame:
+    """Read headed CSV files.
+
+    Every field is read as text, missing-value tokens become NULL, and the rest is
+    cast.  With a schema, its columns are found by name, so a reordered file still
+    lands in the right columns, and a value that doesn't fit its type ends the read.
+    Without one, types are inferred; a column with no value becomes double, and
+    ``date_cols`` are parsed as dates.  ``required`` columns must be in the header.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
-    if schema is not None:
-        df = (reader.schema(schema).option("enforceSchema", False)
-              .option("nullValue", "").csv(path))
-        return _null_tokens(df, schema)
-    raw = reader.option("inferSchema", False).csv(path)
-    cleaned = _null_tokens(raw, raw.schema)
-    return _infer_types(cleaned, date_cols)
-
-
-def _null_tokens(df: DataFrame, schema: StructType) -> DataFrame:
-    cols = []
-    for f in schema.fields:
-        if isinstance(f.dataType, StringType):
-            cols.append(F.when(~F.trim(F.col(f.name)).isin(*MISSING_TOKENS), F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    raw = spark.read.options(header=True, mode="FAILFAST", multiLine=True, escape='"', inferSchema=False).csv(path)
+    _check_required(path, raw.columns, required)
+    text = raw.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    if schema is None:
+        return _infer_types(text, date_cols)
+    _check_required(path, raw.columns, tuple(schema.names))
+    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _infer_types(df: DataFrame, date_cols: tuple[str, ...]) -> DataFrame:
@@ -116,11 +106,4 @@ def load_dataset(spark: SparkSession, path: str, profile: FleetProfile | str,
     return df.withColumnRenamed(prof.asset_col, "Asset_ID")
 
 
-def empty_as_double(df: DataFrame) -> DataFrame:
-    """Give NULL-typed columns (no value anywhere) the double type."""
-    return df.select(*[F.col(f.name).cast(DoubleType()).alias(f.name) if isinstance(f.dataType, NullType)
-                       else F.col(f.name) for f in df.schema.fields])
-
-
-__all__ = ["DateType", "StructField", "empty_as_double", "load_dataset", "read_csv_table",
-           "read_fleet_table", "table_path"]
+__all__ = ["load_dataset", "read_csv_table", "read_fleet_table", "table_path"]
