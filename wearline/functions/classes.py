@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wearline.functions.cleaning import finite_or_null
+from wearline.functions.cleaning import finite_or_null, nan_to_null
 
 
 def censored_life(study_end: str | Column, time: str | Column, repaired: str | Column) -> Column:
@@ -17,7 +17,7 @@ def censored_life(study_end: str | Column, time: str | Column, repaired: str | C
     end = F.col(study_end) if isinstance(study_end, str) else study_end
     t = F.col(time) if isinstance(time, str) else time
     rep = F.col(repaired) if isinstance(repaired, str) else repaired
-    gap = end - t
+    gap = nan_to_null(end - t)
     return F.when((rep == 1) & gap.isNotNull(), F.greatest(gap, F.lit(0.0)))
 
 

@@ -69,7 +69,7 @@ def drive_panel_of(rows: DataFrame) -> DataFrame:
 def drive_days_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir)
     anchors = last_failure(rows, value_order(rows, DRIVES))
-    keys = drive_panel_of(rows).select(ASSET, TIME)
+    keys = rows.select(ASSET, TIME).distinct()
     return attach_failure_date(keys, anchors).select(ASSET, TIME, "failure_date", "days_to_failure")
 
 
@@ -96,7 +96,7 @@ def drive_rolling_window7(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drive_sequence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting days per drive, first and last date, and days missing in between."""
-    return (drive_panel(spark, data_dir).groupBy(ASSET)
+    return (_rows(spark, data_dir).select(ASSET, TIME).distinct().groupBy(ASSET)
             .agg(F.count(F.lit(1)).alias("days"), F.min(TIME).alias("first_date"), F.max(TIME).alias("last_date"))
             .withColumn("gaps", (F.datediff("last_date", "first_date") + 1 - F.col("days")).cast("long")))
 

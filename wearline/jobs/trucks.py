@@ -14,7 +14,7 @@ from wearline.operators.joins import join_specifications, join_time_to_event, re
 from wearline.operators.keys import ASSET, TIME, from_canonical
 from wearline.operators.ordering import head_rows, sort_panel
 from wearline.operators.outcomes import add_censored_life, add_life_class
-from wearline.operators.panel import build_panel, canonical_rows, value_order
+from wearline.operators.panel import build_panel, canonical_rows, keep_greatest, value_order
 from wearline.operators.quality import column_roles, empty_columns_frame, sequence_lengths, table_profile
 from wearline.operators.rolling import add_trends
 from wearline.operators.snapshot import last_readout
@@ -84,8 +84,13 @@ def truck_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(ASSET, TIME, *[c for c in cols if c in rows.columns])
 
 
+def _panel_keys(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Keys of the panel, and columns that all rows of a key share; repeats fall away before the shuffle."""
+    return _rows(spark, data_dir).select(ASSET, TIME, *more).distinct()
+
+
 def _with_tte(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_time_to_event(truck_panel(spark, data_dir), load(spark, data_dir, "truck_tte"))
+    return join_time_to_event(_panel_keys(spark, data_dir), load(spark, data_dir, "truck_tte"))
 
 
 def truck_censored_rul(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def truck_rul_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truck_readouts_with_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = truck_panel(spark, data_dir).select(ASSET, TIME, "split")
+    panel = _panel_keys(spark, data_dir, "split")
     return join_specifications(panel, load(spark, data_dir, "truck_specs"), TRUCKS.spec_cols)
 
 
@@ -107,7 +112,7 @@ def truck_readouts_with_tte(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truck_sequence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequence_lengths(truck_panel(spark, data_dir))
+    return sequence_lengths(_panel_keys(spark, data_dir))
 
 
 def truck_panel_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +123,10 @@ def truck_panel_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truck_panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return head_rows(truck_panel(spark, data_dir), 5)
+    """The first rows of the panel: the smallest keys are found first, and only their rows compared."""
+    first = head_rows(_panel_keys(spark, data_dir), 5)
+    rows = _rows(spark, data_dir).join(first, [ASSET, TIME], "left_semi")
+    return head_rows(keep_greatest(rows, [ASSET, TIME], value_order(rows, TRUCKS)), 5)
 
 
 def readout_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

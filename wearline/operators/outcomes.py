@@ -21,9 +21,11 @@ def failure_events(rows: DataFrame, order_cols: Sequence[str]) -> DataFrame:
     candidate keys are found map-side and semi-joined back, so the panel rule
     decides the rare conflicting rows without a shuffle of the whole table.
     """
+    deciding = list(order_cols)[: list(order_cols).index("failure") + 1]  # later columns can't change the flag
+    rows = rows.select(ASSET, TIME, *deciding)
     candidates = rows.where(F.col("failure") == 1).select(ASSET, TIME).distinct()
     at_keys = rows.join(candidates, [ASSET, TIME], "left_semi")
-    winners = keep_greatest(at_keys, [ASSET, TIME], list(order_cols))
+    winners = keep_greatest(at_keys, [ASSET, TIME], deciding)
     return winners.where(F.col("failure") == 1).select(ASSET, TIME)
 
 
