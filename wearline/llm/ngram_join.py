@@ -1,8 +1,8 @@
 """N-gram Jaccard join: documents whose shingle sets overlap enough, by a blocked sparse matrix product.
 
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
-2.  Rows that could reach the similarity share a partition signature (see `shingles`); what such signatures
-    connect is a block.  Most rows are alone and done.
+2.  The similarity bounds how many shingles of a row need a look (see `shingles`).  Rows that have too few of these
+    in common with others are done; what the rarest ones connect is a block.
 3.  Each block is cut into tiles of rows, and pairs of tiles are multiplied as document-by-shingle matrices.
     Pairs whose sizes, or whose overlap counts, lie below the bound that the similarity sets are dropped.  A
     tile pair gives the links per row and a spanning forest, never all pairs.
@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.components import components
-from wearline.llm.shingles import Similarity, shingle_sets, signatures
+from wearline.llm.shingles import COMMON, Similarity, leading, shingle_sets
 from wearline.llm.storage import stored
 from wearline.llm.words import mix, word_tables
 
@@ -43,7 +43,7 @@ def _set_columns(width: int, similarity: Similarity):
                 sizes.append(len(shingles))
                 high.append(np.bitwise_xor.reduce(mix(shingles, 5)))
                 low.append(np.add.reduce(mix(shingles, 6)))
-                keys.append(signatures(shingles, similarity))
+                keys.append(leading(shingles, similarity))
         ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)]
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *ids, _ragged(keys)], ["n", "high", "low", "keys"])
     return columns
@@ -144,11 +144,14 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     heads = stored(classes)
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
-    # signatures that several rows have
+    # shingles that several rows have; each row leaves out its most frequent ones
     keys = sets.where("size(keys) > 0").join(heads.select("high", "low", "n", F.col("head").alias("id")), ["high", "low", "n", "id"], "left_semi") \
-        .select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
-    blocks = stored(components(keys.join(shared, "key").select(F.col("id").alias("a"), "b").distinct()))
+        .select("id", F.least(F.lit(COMMON), F.ceil(F.col("n") * similarity.part / similarity.whole)).alias("least"), F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+    frequent_first = Window.partitionBy("id").orderBy(F.desc("rows"), "key")
+    rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where("place >= least").select("id", "key"))
+    meeting = rare.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
+    blocks = stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
     edges = stored(_block_links(texts, blocks, heads, width, similarity))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))

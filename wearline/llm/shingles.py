@@ -1,11 +1,9 @@
-"""Word-shingle sets of texts, and partition signatures that any two sets of high Jaccard similarity share.
-
-Take two sets x and y with |x & y| >= t |x | y|.  They differ in at most (1 - t) / (1 + t) * (|x| + |y|)
-shingles.  Deal all possible shingles to more cells than that, and at least one cell holds exactly the same
-shingles of both.  So the hash of (cell, shingles in it) is a key that both have, however common single
-shingles are.  The number of cells depends on the set size, so sizes fall in levels; a set whose partners can
-reach the next level gives keys for both.  `SPARE` more cells than needed make SPARE + 1 equal cells certain,
-which lets a set leave out its cells of one shingle or none, as long as these are at most SPARE.
+"""Word-shingle sets of texts, and the few shingles of each set by which its possible partners are found.
+
+Take two sets with |x & y| >= t |x | y|, so each has at least the share t of its shingles in common with the other.
+Sort the shingles of both by one order.  Then the first (1 - t) |x| + c of x and the first (1 - t) |y| + c of y have at
+least c shingles in common, whatever the order is: a hash serves, and the rest of each set need not be looked at.
+A set may further leave out the c - 1 most frequent of these and still meet each partner on one of them.
 """
 
 from __future__ import annotations
@@ -14,10 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wearline.llm.words import WordTable, mix
+from wearline.llm.words import WordTable
 
-SPARE = 2
-LEVEL_RATIO = 1.4
+COMMON = 12
 
 
 @dataclass(frozen=True)
@@ -50,27 +47,14 @@ def shingle_sets(table: WordTable, width: int) -> list[np.ndarray]:
     return out
 
 
-def level_of(size: int) -> int:
-    return int(np.log(size) / np.log(LEVEL_RATIO) + 1e-9)
+def least_common(size: int, similarity: Similarity) -> int:
+    """c for a set: COMMON, or all that a small set has in common with a partner."""
+    return min(COMMON, -(-size * similarity.part // similarity.whole))
 
 
-def signatures(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of which any linked set of other content has at least one too. Sets that can only link to equal ones have none."""
+def leading(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The first shingles of a sorted set, among which any linked set of other content has `least_common` too."""
     size = len(shingles)
-    if not size or similarity.differing(size + similarity.largest_partner(size)) < 1:
-        return np.zeros(0, np.uint64)
-    mixed = mix(shingles, 3)
-    out = []
-    for level in range(level_of(size), level_of(similarity.largest_partner(size)) + 1):
-        top = int(LEVEL_RATIO ** (level + 1)) + 1
-        cells = similarity.differing(2 * top) + 1 + SPARE
-        cell = (mixed >> np.uint64(32)) % np.uint64(cells)
-        order = np.argsort(cell, kind="stable")
-        counts = np.bincount(cell.astype(np.int64), minlength=cells)
-        full = np.flatnonzero(counts)
-        sums = np.zeros(cells, np.uint64)
-        sums[full] = np.add.reduceat(mixed[order], (np.cumsum(counts) - counts)[full])
-        few = counts <= 1
-        used = np.flatnonzero(~few) if few.sum() <= SPARE else np.arange(cells)
-        out.append(mix(sums[used] ^ mix(used.astype(np.uint64), level + 10)))
-    return np.concatenate(out)
+    if similarity.differing(size + similarity.largest_partner(size)) < 1:
+        return shingles[:0]  # links with equal sets only
+    return shingles[: size - -(-size * similarity.part // similarity.whole) + least_common(size, similarity)]
