@@ -33,9 +33,9 @@ _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 _WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Rows that one recursive query starts from, and the longest piece it takes: its rows grow with the square of a piece.
-_QUERY_BYTES, _LONGEST = 400_000, 64
+_QUERY_BYTES, _LONGEST = 200_000, 64
 #: Texts encoded at once, and pieces whose ids a process keeps for the next ones.
-_SLICE_BYTES, _REMEMBERED = 24 << 20, 500_000
+_SLICE_BYTES, _REMEMBERED = 6 << 20, 250_000
 
 _ENCODE = """
 with recursive parts(step, piece, pos, id, next) as (
