@@ -10,16 +10,19 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from wearline.llm.storage import shared_folder
+from wearline.llm.storage import shared_folder, stored
 
 VERSION = b"WARC/1.1\r\n"
 _ID = "urn:page:"
+#: Pages or records that a task turns over at once, so that memory doesn't grow with Spark's batches.
+SLICE_ROWS = 256
 
 
 def base32_sha1(payload: bytes) -> str:
@@ -82,41 +85,46 @@ def write_archives(pages: DataFrame, path: str, *, page: str = "page_id", url: s
     """Write gzipped archives to a new folder, a record per page.
 
     Payloads are strings, stored as UTF-8, or bytes; null ones are empty.  Pages whose equal payloads have at least
-    `least_bytes` revisit the one of the smallest id.  Ids are integers.
+    `least_bytes` revisit the one of the smallest id.  Ids are integers; rows of one id with different payloads get a
+    record each.
     """
-    rows = pages.select(F.col(page).cast("long").alias("page"), F.col(url).alias("url"), F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= least_bytes).select("page", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
-    firsts = digests.groupBy("digest", "size").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last").drop("last")
-    revisits = digests.join(firsts, ["digest", "size"]).where("page != first").select("page", "first").distinct()
+    rows = pages.select(F.col(page).cast("long").alias("page"), F.col(url).alias("url"), F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")) \
+        .withColumn("digest", F.sha1("payload"))
+    digests = rows.where(F.octet_length("payload") >= least_bytes).select("page", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last").drop("last")
+    revisits = digests.join(firsts, "digest").where("page != first").distinct()
 
-    @F.arrow_udf("array<binary>")
-    def records(page: pa.Array, url: pa.Array, payload: pa.Array, first: pa.Array) -> pa.Array:
-        # the writer ends each row with a line feed, the last byte of a record
-        return pa.array([[r[:-1] for r in page_records(str(p), u, x, str(f), date, segment_bytes)]
-                         for p, u, x, f in zip(*(c.to_pylist() for c in (page, url, payload, first)))], pa.list_(pa.binary()))
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                made = [r[:-1] for row in batch.slice(at, SLICE_ROWS).to_pylist()  # the writer ends each row with a line feed, the last byte of a record
+                        for r in page_records(str(row["page"]), row["url"], row["payload"], str(row["first"]), date, segment_bytes)]
+                yield pa.RecordBatch.from_pydict({"value": pa.array(made, pa.binary())})
 
-    known = rows.join(revisits, "page", "left").withColumn("first", F.coalesce("first", "page"))
-    known.select(F.explode(records("page", "url", "payload", "first")).alias("value")).select(F.col("value").cast("string")).write.option("compression", "gzip").text(path)
+    known = rows.join(revisits, ["page", "digest"], "left").select("page", "url", "payload", F.coalesce("first", "page").alias("first"))
+    known.mapInArrow(records, "value binary").select(F.col("value").cast("string")).write.option("compression", "gzip").text(path)
 
 
 _FIELDS = {"type": "warc-type", "record": "warc-record-id", "uri": "warc-target-uri", "refers_to": "warc-refers-to", "digest": "warc-payload-digest",
            "origin": "warc-segment-origin-id", "number": "warc-segment-number", "total": "warc-segment-total-length"}
 
 
-def _parsed(value: Column) -> Column:
-    """Header fields and block of one record without its version line; a block cut short is marked."""
-    names = [*_FIELDS]
-
-    @F.arrow_udf(", ".join(f"{n} string" for n in names) + ", block binary, whole boolean")
-    def parse(values: pa.Array) -> pa.Array:
-        rows = []
-        for value in values.to_pylist():
-            head, _, rest = value.partition(b"\r\n\r\n")
-            found = {k.strip().lower(): v.strip().strip("<>") for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
-            size = int(found.get("content-length") or 0)
-            rows.append({n: found.get(_FIELDS[n]) for n in names} | {"block": rest[:size], "whole": len(rest) >= size})
-        return pa.array(rows, pa.struct([(n, pa.string()) for n in names] + [("block", pa.binary()), ("whole", pa.bool_())]))
-    return parse(value)
+def _parsed(values: DataFrame) -> DataFrame:
+    """Header fields of records without their version line, block and payload; a segment has no payload yet, and a block cut short is marked."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                rows = []
+                for value in batch.column(0).slice(at, SLICE_ROWS).to_pylist():
+                    head, _, rest = value.partition(b"\r\n\r\n")
+                    found = {k.strip().lower(): v.strip().strip("<>") for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n"))}
+                    size = int(found.get("content-length") or 0)
+                    segment = "warc-segment-number" in found
+                    rows.append({n: found.get(name) for n, name in _FIELDS.items()} | {
+                        "block": rest[:size] if segment else None, "payload": None if segment else http_payload(rest[:size]), "whole": len(rest) >= size})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                    [(n, pa.string()) for n in _FIELDS] + [("block", pa.binary()), ("payload", pa.binary()), ("whole", pa.bool_())]))
+    return values.mapInArrow(parse, ", ".join(f"{n} string" for n in _FIELDS) + ", block binary, payload binary, whole boolean")
 
 
 @F.arrow_udf(BinaryType())
@@ -131,31 +139,36 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Repeated segments count once.  Archives that were not written here must not have a version line inside a block.
     """
     values = spark.read.option("lineSep", VERSION.decode()).text(path).where("value != ''")
-    records = values.select(_parsed(F.col("value").cast("binary")).alias("r")).select("r.*")
-    columns = ["type", "record", "uri", "refers_to", "digest", "block", "whole"]
-    single = records.where("number is null").select(columns)
+    in_segments = F.contains(F.lower(F.substring_index("value", "\r\n\r\n", 1)), F.lit("\nwarc-segment-number:"))
+    binary = F.col("value").cast("binary").alias("value")
+    columns = ["type", "record", "uri", "refers_to", "digest", "whole", "payload"]
+    single = _parsed(values.where(~in_segments).select(binary))
     segment = F.struct(F.col("number").cast("int").alias("number"), "block", "whole", F.col("total").cast("long").alias("total"))
     first = lambda c: F.max(F.when(F.col("origin").isNull(), F.col(c))).alias(c)
-    joined = records.where("number is not null").groupBy(F.coalesce("origin", "record").alias("record")) \
+    joined = _parsed(values.where(in_segments).select(binary)).groupBy(F.coalesce("origin", "record").alias("record")) \
         .agg(*map(first, ("type", "uri", "refers_to", "digest")), F.array_sort(F.collect_set(segment)).alias("s")) \
         .withColumn("block", F.aggregate("s.block", F.lit(b""), lambda a, b: F.concat(a, b))) \
-        .withColumn("whole", F.forall("s.whole", lambda w: w) & F.coalesce(F.element_at("s", -1)["total"] == F.octet_length("block"), F.lit(False)))
-    return single.union(joined.select(columns)).withColumn("payload", _payload("block")).drop("block")
+        .withColumn("whole", F.forall("s.whole", lambda w: w) & F.coalesce(F.element_at("s", -1)["total"] == F.octet_length("block"), F.lit(False))) \
+        .withColumn("payload", _payload("block"))
+    return single.select(columns).union(joined.select(columns))
 
 
-@F.arrow_udf(BinaryType())
-def _sha1(payloads: pa.Array) -> pa.Array:
-    return pa.array([base32_sha1(p).encode() for p in payloads.to_pylist()], pa.binary())
+def payload_digest(payload: Column) -> Column:
+    """Bare upper-case base32 SHA-1: ten hexadecimal digits at a time are eight of base 32, which the format writes with other signs."""
+    parts = [F.lpad(F.conv(F.substring(F.sha1(payload), at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def archive_summary(records: DataFrame) -> DataFrame:
     """Per archived page: page_id, size and digest of its full payload, record type, and the page that it revisits."""
     number = lambda c: F.substr(F.col(c), F.lit(len(_ID) + 1)).cast("long")
-    found = records.select(number("record").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
-                           F.octet_length("payload").cast("long").alias("payload_bytes"), _sha1("payload").cast("string").alias("payload_digest")).distinct()
+    named = F.regexp_replace("digest", "^sha1:", "")
+    found = stored(records.select(
+        number("record").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(F.col("type") == "revisit", named).otherwise(payload_digest(F.col("payload"))).alias("payload_digest")).distinct())
     own = found.where("record_type = 'response'")
     full = own.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(full, "refers_to", "left")
+    revisits = found.where("record_type = 'revisit'").drop("payload_bytes").join(full, ["refers_to", "payload_digest"], "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return own.select(columns).union(revisits.select(columns))
 
