@@ -87,3 +87,27 @@ def test_one_hot_has_one_entry_per_training_category_and_zeros_when_unseen(spark
     rows = spark.createDataFrame([(1.0, "a"), (1.0, "b"), (1.0, "z")], "x double, c string")
     got = [r.f for r in model.transform(rows).select(vector_to_array("features").alias("f")).collect()]
     assert got == [[1.0, 1.0, 0.0], [1.0, 0.0, 1.0], [1.0, 0.0, 0.0]]
+
+
+def test_ranges_shrink_below_their_limit_beside_a_long_run_of_equal_values(spark):
+    from wearline.operators.quantiles import RankSearch, exact_quantiles, narrowed_searches
+    values = np.concatenate([np.zeros(30_000), np.random.default_rng(5).exponential(size=10_000)])
+    df = spark.createDataFrame([(float(x),) for x in values], "v double")
+    wanted = [20_000, 29_999, 30_000, 30_001, 39_999]
+    searches = [RankSearch("v", r, r, len(values)) for r in wanted]
+    narrowed_searches(df.selectExpr("'v' as column_name", "v"), searches, 100)
+    assert all(s.value is not None or s.rows <= 100 for s in searches) and searches[0].value == 0.0
+    probs = [0.5, 0.75, 0.7501, 0.9]
+    assert exact_quantiles(df, ["v"], probs, window_rows=100)["v"] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
+
+
+def test_one_search_serves_fill_and_scaling(spark):
+    from wearline.learn.stages import MedianFillAndScale
+    columns = {"a": [1.0, 2.0, 3.0, 10.0, None], "b": [5.0, 5.0, 5.0, 9.0, 5.0], "c": [None] * 5, "d": [NAN, 7.0, None, None, 8.0]}
+    df = spark.createDataFrame(list(zip(*columns.values())), "a double, b double, c double, d double")
+    both = MedianFillAndScale(inputCols=list(columns)).fit(df)
+    filled = MedianImputer(inputCols=list(columns)).fit(df)
+    assert both.stages[0].medians() == filled.medians() == {"a": 2.5, "b": 5.0, "d": 7.5}
+    assert both.stages[1].statistics() == CenteredRobustScaler(inputCols=["a", "b", "d"]).fit(filled.transform(df)).statistics()
+    rows = both.transform(df).collect()
+    assert [r.a for r in rows] == [-1.5, -0.5, 0.5, 7.5, 0.0] and [r.b for r in rows] == [0.0, 0.0, 0.0, 4.0, 0.0]

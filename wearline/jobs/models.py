@@ -13,17 +13,17 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.jobs import drives as D
 from wearline.jobs import trucks as T
 from wearline.learn.pipeline import (
-    CostEvaluator, PreprocessConfig, add_balanced_weight, balanced_weights, generic_pipeline, preprocess_stages,
+    FEATURES, CostEvaluator, PreprocessConfig, add_balanced_weight, balanced_weights, generic_pipeline, preprocess_stages,
     random_forest, with_label_double,
 )
-from wearline.learn.stages import MedianImputer, ModeImputer, most_frequent
+from wearline.learn.stages import MedianFillAndScale, MedianImputer, ModeImputer, most_frequent
 from wearline.metrics.evaluation import PRED, TRUE, classification_report, confusion_matrix, run_summary
 from wearline.operators.keys import ASSET
 from wearline.operators.quality import column_roles, empty_columns
@@ -72,12 +72,9 @@ def truck_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, quartiles and scale of each numeric trend-table feature, after median fill."""
     table = T.training_table(spark, data_dir)
     num = [c for c in T.feature_names(table) if c not in TRUCKS.spec_cols]
-    filled = MedianImputer(inputCols=num).fit(table)
-    q = column_quantiles(filled.transform(table).select(*filled.getInputCols()), filled.getInputCols(),
-                         [0.25, 0.5, 0.75])
-    iqr = F.col("q")[2] - F.col("q")[0]
-    return q.select("column_name", F.col("q")[1].alias("median"), F.col("q")[0].alias("q25"),
-                    F.col("q")[2].alias("q75"), F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))
+    scaler = MedianFillAndScale(inputCols=num).fit(table).stages[1]
+    return spark.createDataFrame([(c, *found) for c, found in scaler.statistics().items()],
+                                 "column_name string, median double, q25 double, q75 double, scale double")
 
 
 def _fit_trend_preprocess(spark: SparkSession, data_dir: str):
@@ -90,7 +87,6 @@ def _fit_trend_preprocess(spark: SparkSession, data_dir: str):
 def truck_robust_scaled_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model, num, _ = _fit_trend_preprocess(spark, data_dir)
     scaled = model.stages[0].transform(T.scoring_table(spark, data_dir))
-    scaled = model.stages[1].transform(scaled)
     return scaled.select(ASSET, "split", *num)
 
 
@@ -290,17 +286,21 @@ def parameter_search(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
     """Cross-validated forest settings with truck-grouped folds, scored by total cost.
 
     Each truck's fold is a hash of its id, so no truck is split across folds.
+    Preprocessing is fitted once per fold and serves every setting.
     """
-    train, _ = _stored(spark, T.training_table(spark, data_dir), "parameter_search")
+    train, base = _stored(spark, T.training_table(spark, data_dir), "parameter_search")
     num, cat = _trend_roles(train)
     rf = random_forest(20, seed=0)
-    pipe = generic_pipeline(rf, TRUCKS, num, cat, scale=True)
     grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [5, 10]).build()
     data = with_label_double(train).withColumn("_fold", F.pmod(F.xxhash64(ASSET), F.lit(folds)).cast("int"))
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=CostEvaluator(TRUCKS.cost_matrix),
-                        foldCol="_fold", numFolds=folds, seed=0)
-    fitted = cv.fit(data)
-    best = min(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    rows = [(int(g[rf.numTrees]), int(g[rf.maxDepth]), float(m), i == best)
-            for i, (g, m) in enumerate(zip(grid, fitted.avgMetrics))]
+    evaluator, costs = CostEvaluator(TRUCKS.cost_matrix), [0.0] * len(grid)
+    for fold in range(folds):
+        held = F.col("_fold") == fold
+        prepared = Pipeline(stages=preprocess_stages(num, cat)).fit(data.where(~held))
+        ready = write_table(prepared.transform(data).select("_fold", FEATURES, "label_d"), os.path.join(base, f"fold_{fold}"))
+        for i, settings in enumerate(grid):
+            model = rf.fit(ready.where(~held), settings)
+            costs[i] += evaluator.evaluate(model.transform(ready.where(held))) / folds
+    best = costs.index(min(costs))
+    rows = [(int(g[rf.numTrees]), int(g[rf.maxDepth]), cost, i == best) for i, (g, cost) in enumerate(zip(grid, costs))]
     return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_fold_cost double, chosen boolean")

@@ -17,7 +17,7 @@ and load with their pipeline.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.cleaning import nan_to_null
-from wearline.operators.quantiles import exact_quantiles
+from wearline.operators.quantiles import exact_quantiles, filled_quantiles
 
 
 class _HasStats(Params):
@@ -128,6 +128,11 @@ class ModeImputerModel(Model, HasInputCols, _HasStats, DefaultParamsReadable, De
         return dataset.withColumns({c: F.coalesce(F.col(c), F.lit(m)) for c, m in self.modes().items()})
 
 
+def _scaling(q25: float, median: float, q75: float) -> list[float]:
+    """Median, quartiles and divisor of one column."""
+    return [median, q25, q75, (q75 - q25) if q75 != q25 else 1.0]
+
+
 class CenteredRobustScaler(Estimator, HasInputCols, _HasStats, DefaultParamsReadable, DefaultParamsWritable):
     """(x - median) / (q75 - q25), fitted on already imputed training columns."""
 
@@ -140,11 +145,7 @@ class CenteredRobustScaler(Estimator, HasInputCols, _HasStats, DefaultParamsRead
         cols = self.getInputCols()
         q = _quantiles(dataset, cols, [0.25, 0.5, 0.75], self.getOrDefault("approx"))
         kept = [c for c in cols if q[c] is not None and q[c][1] is not None]
-        flat: list[float] = []
-        for c in kept:
-            q25, med, q75 = (float(v) for v in q[c])
-            flat += [med, q25, q75, (q75 - q25) if q75 != q25 else 1.0]
-        return CenteredRobustScalerModel(inputCols=kept, stats=flat)
+        return CenteredRobustScalerModel(inputCols=kept, stats=[float(x) for c in kept for x in _scaling(*q[c])])
 
 
 class CenteredRobustScalerModel(Model, HasInputCols, _HasStats, DefaultParamsReadable, DefaultParamsWritable):
@@ -161,3 +162,19 @@ class CenteredRobustScalerModel(Model, HasInputCols, _HasStats, DefaultParamsRea
         return dataset.withColumns({
             c: (F.col(c).cast("double") - F.lit(med)) / F.lit(scale)
             for c, (med, _q25, _q75, scale) in self.statistics().items()})
+
+
+class MedianFillAndScale(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Median fill and robust scaling as two fitted stages, from one search over the training table."""
+
+    @keyword_only
+    def __init__(self, *, inputCols: list[str] | None = None) -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        found = filled_quantiles(dataset, self.getInputCols(), [0.25, 0.5, 0.75])
+        kept = [c for c in self.getInputCols() if c in found]
+        return PipelineModel([
+            MedianImputerModel(inputCols=kept, stats=[found[c][0] for c in kept]),
+            CenteredRobustScalerModel(inputCols=kept, stats=[x for c in kept for x in _scaling(*found[c][1])])])

@@ -2,24 +2,21 @@
 
 Spark's exact ``percentile`` aggregate keeps every value of a group in one
 buffer, so a global median of a large column runs in one task's memory.
-Here the exact order statistics are found by narrowing:
-
-1. count the non-missing values of every column;
-2. while the window of values that can still hold a target rank is larger
-   than ``window_rows``, sketch the window with a mergeable quantile sketch
-   at a fixed grid of probabilities and shrink it to the grid cells around
-   the target (each round keeps about ``4 / grid`` of the window, and the
-   sketch's rank error is far below one cell, which is checked);
-3. count the distinct values left in each window, order them and read the
-   target ranks off their running counts.  A window that no longer shrinks
-   holds few distinct values (its grid cells fall on repeated values), and
-   repeats are counted, not listed, so it is final as well.
-
-The unpivoted values are persisted (memory, then disk) for the few passes,
-so the plan that produces the input runs once.  Every pass is a partial
-aggregation (a few small rows per task reach the shuffle) and the last one a
-window over at most ``window_rows`` values per target, so no task holds
-more than that, whatever the column size.
+Here each wanted rank is found by narrowing an open range of values:
+
+1. sketch the range with a mergeable quantile sketch, and take two cuts from
+   it that should enclose the rank;
+2. count the rows below, at, between and above the cuts.  The rank lies in one
+   of these five parts.  If that is a cut, the value is found, however often it
+   repeats; otherwise the part is the next range, without its boundaries;
+3. once a range holds at most ``window_rows`` rows, order its distinct values
+   and read the rank off their running counts.
+
+The counts are exact, so the result does not depend on the sketch's error; a
+range shrinks to about a three-hundredth each time.  The unpivoted values are
+written to the shared folder once, so the plan that produces the input runs
+once and a lost executor costs no more than its own tasks.
+
 Quantiles use linear interpolation between the order statistics at
 positions ``floor((n - 1) q)`` and ``ceil((n - 1) q)``; the median is the
 middle value, or the mean of the two middle ones.
@@ -28,128 +25,156 @@ middle value, or the mean of the two middle ones.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.cleaning import nan_to_null
+from wearline.sources.writers import output_dir, write_table
 
 GRID = 1000
 SKETCH_ACCURACY = 40_000
 WINDOW_ROWS = 20_000
-MAX_ROUNDS = 12
+
+
+@dataclass
+class RankSearch:
+    """One wanted rank of a column: the open range that still holds it, its rows, and the rank within it."""
+
+    column: str
+    wanted: int
+    rank: int
+    rows: int
+    low: float | None = None
+    high: float | None = None
+    value: float | None = None
+
+    def narrow(self, cuts: tuple[float, float], sizes: Sequence[int]) -> None:
+        """Go on in the part that holds the rank; ``sizes`` are the rows below, at, between, at and above the cuts."""
+        parts = [(self.low, cuts[0]), cuts[0], cuts, cuts[1], (cuts[1], self.high)]
+        for part, size in zip(parts, sizes):
+            if self.rank < size:
+                break
+            self.rank -= size
+        self.rows = size
+        if isinstance(part, tuple):
+            self.low, self.high = part
+        else:
+            self.value = part
 
 
 def _values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, v): every non-missing value of every column, NaN read as missing."""
+    """(column_name, v): every value of every column, NaN read as missing; written once."""
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
                                          nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols]))
-    return df.select(pairs.alias("p")).select("p.column_name", "p.v").where(F.col("v").isNotNull())
+    rows = df.select(pairs.alias("p")).select("p.column_name", "p.v")
+    return write_table(rows, os.path.join(output_dir(df.sparkSession, "quantiles"), "values"))
 
 
-def _targets_frame(spark, targets: list[dict]) -> DataFrame:
-    rows = [(t["column_name"], t["qi"], t["lo"], t["hi"], t["new_lo"], t["new_hi"]) for t in targets]
-    return spark.createDataFrame(rows, "column_name string, qi int, lo double, hi double, "
-                                       "new_lo double, new_hi double")
+def _in_ranges(values: DataFrame, searches: Sequence[RankSearch], cuts: Sequence[tuple[float, float]] | None = None) -> DataFrame:
+    """The values inside each search's range, with the number of the search, its rank and its cuts."""
+    cuts = cuts or [(None, None)] * len(searches)
+    rows = [(s.column, i, s.rank, s.low, s.high, *c) for i, (s, c) in enumerate(zip(searches, cuts))]
+    ranges = values.sparkSession.createDataFrame(
+        rows, "column_name string, search int, rank long, low double, high double, a double, b double")
+    inside = (F.col("low").isNull() | (F.col("v") > F.col("low"))) & (F.col("high").isNull() | (F.col("v") < F.col("high")))
+    return values.where("v is not null").join(F.broadcast(ranges), "column_name").where(inside)
 
 
-def _inside(v, lo, hi):
-    return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+def narrowed_searches(values: DataFrame, searches: list[RankSearch], window_rows: int) -> None:
+    """Shrink every range to ``window_rows`` rows at most, or find its value."""
+    grid = [k / GRID for k in range(GRID + 1)]
+    while wide := [s for s in searches if s.value is None and s.rows > window_rows]:
+        ranges = {(s.column, s.low, s.high): s for s in wide}  # ranks that share a range share its sketch
+        sketched = _in_ranges(values, list(ranges.values())).groupBy("search").agg(F.percentile_approx("v", grid, SKETCH_ACCURACY).alias("g"))
+        found = {r["search"]: r["g"] for r in sketched.collect()}
+        sketches = {key: found[i] for i, key in enumerate(ranges)}
+        cuts = []
+        for s in wide:
+            points, cell = sketches[s.column, s.low, s.high], s.rank * GRID // s.rows
+            cuts.append((points[max(0, cell - 1)], points[min(GRID, cell + 2)]))
+        v, a, b = F.col("v"), F.col("a"), F.col("b")
+        parts = [v < a, v == a, (v > a) & (v < b), (v == b) & (b > a), v > b]
+        counted = _in_ranges(values, wide, cuts).groupBy("search").agg(*[F.count_if(p).alias(f"n{i}") for i, p in enumerate(parts)])
+        for r in counted.collect():
+            wide[r["search"]].narrow(cuts[r["search"]], r[1:])
+
+
+def _order_statistics(values: DataFrame, counts: dict[str, int], ranks: dict[str, set[int]], window_rows: int) -> dict[tuple[str, int], float]:
+    """The value at each wanted rank (from 0) of each column."""
+    searches = [RankSearch(c, r, r, counts[c]) for c, wanted in ranks.items() for r in sorted(wanted)]
+    narrowed_searches(values, searches, window_rows)
+    if left := [s for s in searches if s.value is None]:
+        distinct = _in_ranges(values, left).groupBy("search", "rank", "v").agg(F.count("*").alias("k"))
+        until = F.sum("k").over(Window.partitionBy("search").orderBy("v"))
+        hits = distinct.withColumn("until", until).where((F.col("rank") < F.col("until")) & (F.col("rank") >= F.col("until") - F.col("k")))
+        for r in hits.collect():
+            left[r["search"]].value = r["v"]
+    return {(s.column, s.wanted): s.value for s in searches}
+
+
+def _counts(values: DataFrame) -> dict[str, tuple[int, int]]:
+    """Values and rows of each column that has a value."""
+    counted = values.groupBy("column_name").agg(F.count("v").alias("n"), F.count("*").alias("rows")).where("n > 0")
+    return {r["column_name"]: (r["n"], r["rows"]) for r in counted.collect()}
+
+
+def _ends(n: int, q: float) -> tuple[int, int]:
+    return math.floor((n - 1) * q), math.ceil((n - 1) * q)
+
+
+def _between(low: float, high: float, n: int, q: float) -> float:
+    return low if low == high else low + ((n - 1) * q - math.floor((n - 1) * q)) * (high - low)
+
+
+def _exact(df: DataFrame, cols: list[str], probs: list[float], window_rows: int) -> dict[str, tuple[int, list[float]]]:
+    """Count and quantiles of each column that has a value."""
+    if not cols:
+        return {}
+    values = _values(df, cols)
+    counts = {c: n for c, (n, _) in _counts(values).items()}
+    at = _order_statistics(values, counts, {c: {r for q in probs for r in _ends(n, q)} for c, n in counts.items()}, window_rows)
+    return {c: (n, [_between(*(at[c, r] for r in _ends(n, q)), n, q) for q in probs]) for c, n in counts.items()}
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], *,
                     window_rows: int = WINDOW_ROWS) -> dict[str, list[float] | None]:
     """Per column, the exact quantiles at ``probs`` of its non-missing values (None if it has none)."""
-    return _exact(df, list(cols), list(probs), window_rows)[1]
+    found = _exact(df, list(cols), list(probs), window_rows)
+    return {c: found[c][1] if c in found else None for c in cols}
 
 
 def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """(column_name, n, q): exact quantiles as a small table, one row per column with a value."""
-    counts, out = _exact(df, list(cols), list(probs), WINDOW_ROWS)
-    rows = [(c, int(counts[c]), out[c]) for c in cols if out.get(c) is not None]
-    return df.sparkSession.createDataFrame(rows, "column_name string, n long, q array<double>")
+    found = _exact(df, list(cols), list(probs), WINDOW_ROWS)
+    return df.sparkSession.createDataFrame([(c, *found[c]) for c in cols if c in found], "column_name string, n long, q array<double>")
 
 
-def _exact(df: DataFrame, cols: list[str], probs: list[float],
-           window_rows: int) -> tuple[dict[str, int], dict[str, list[float] | None]]:
+def filled_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], *,
+                     window_rows: int = WINDOW_ROWS) -> dict[str, tuple[float, list[float]]]:
+    """Per column with a value: its median, and its quantiles once every gap holds that median.
+
+    Filling only puts copies of the median into the middle of the order, so
+    ranks beyond them are ranks of the unfilled column, shifted, and one search serves both.
+    """
     if not cols:
-        return {}, {}
-    spark = df.sparkSession
-    values = _values(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _select(spark, values, cols, probs, window_rows)
-    finally:
-        values.unpersist()
-
-
-def _select(spark, values: DataFrame, cols: list[str], probs: list[float],
-            window_rows: int) -> tuple[dict[str, int], dict[str, list[float] | None]]:
-    counts = {r["column_name"]: r["n"] for r in
-              values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    targets = []
-    for c, n in counts.items():
-        for i, q in enumerate(probs):
-            pos = (n - 1) * q
-            targets.append(dict(column_name=c, qi=i, r0=math.floor(pos), r1=math.ceil(pos),
-                                frac=pos - math.floor(pos), lo=None, hi=None, new_lo=None, new_hi=None,
-                                below=0, cnt=n, margin=2, done=n <= window_rows))
-    grid = [k / GRID for k in range(GRID + 1)]
-    for _ in range(MAX_ROUNDS):
-        wide = [t for t in targets if not t["done"]]
-        if not wide:
-            break
-        t = _targets_frame(spark, wide)
-        j = values.join(F.broadcast(t), "column_name").where(_inside(F.col("v"), F.col("lo"), F.col("hi")))
-        sketches = {(r["column_name"], r["qi"]): r["g"] for r in
-                    j.groupBy("column_name", "qi").agg(F.percentile_approx("v", grid, SKETCH_ACCURACY).alias("g"))
-                    .collect()}
-        for tg in wide:
-            g = sketches[(tg["column_name"], tg["qi"])]
-            k_lo = max(0, math.floor((tg["r0"] - tg["below"]) / tg["cnt"] * GRID) - tg["margin"])
-            k_hi = min(GRID, math.ceil((tg["r1"] - tg["below"] + 1) / tg["cnt"] * GRID) + tg["margin"])
-            tg["new_lo"] = tg["lo"] if k_lo == 0 else g[k_lo]
-            tg["new_hi"] = tg["hi"] if k_hi == GRID else g[k_hi]
-        t = _targets_frame(spark, wide)
-        j = values.join(F.broadcast(t), "column_name").where(_inside(F.col("v"), F.col("lo"), F.col("hi")))
-        below_new = F.col("new_lo").isNotNull() & (F.col("v") < F.col("new_lo"))
-        in_new = _inside(F.col("v"), F.col("new_lo"), F.col("new_hi"))
-        sizes = {(r["column_name"], r["qi"]): (r["below"], r["cnt"]) for r in
-                 j.groupBy("column_name", "qi").agg(F.count(F.when(below_new, 1)).alias("below"),
-                                                    F.count(F.when(in_new, 1)).alias("cnt")).collect()}
-        for tg in wide:
-            add, cnt = sizes[(tg["column_name"], tg["qi"])]
-            below = tg["below"] + add
-            if not (below <= tg["r0"] and tg["r1"] < below + cnt):
-                tg["margin"] *= 8
-                continue
-            stuck = (tg["new_lo"], tg["new_hi"]) == (tg["lo"], tg["hi"])
-            tg.update(lo=tg["new_lo"], hi=tg["new_hi"], below=below, cnt=cnt)
-            tg["done"] = cnt <= window_rows or stuck
-    else:
-        raise RuntimeError("exact_quantiles did not narrow its windows")
-    t = _targets_frame(spark, targets).select("column_name", "qi", "lo", "hi")
-    t = t.join(spark.createDataFrame([(x["column_name"], x["qi"], x["below"], x["r0"], x["r1"]) for x in targets],
-                                     "column_name string, qi int, below long, r0 long, r1 long"),
-               ["column_name", "qi"])
-    distinct = (values.join(F.broadcast(t), "column_name").where(_inside(F.col("v"), F.col("lo"), F.col("hi")))
-                .groupBy("column_name", "qi", "below", "r0", "r1", "v").agg(F.count(F.lit(1)).alias("k")))
-    w = Window.partitionBy("column_name", "qi").orderBy("v")
-    start = F.col("below") + F.sum("k").over(w) - F.col("k")
-    ranked = distinct.withColumn("_start", start)
-
-    def hit(rank: str):
-        return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_start") + F.col("k"))
-
-    picked = {(r["column_name"], r["qi"]): (r["v0"], r["v1"]) for r in
-              ranked.groupBy("column_name", "qi").agg(F.max(F.when(hit("r0"), F.col("v"))).alias("v0"),
-                                                       F.max(F.when(hit("r1"), F.col("v"))).alias("v1")).collect()}
-    out: dict[str, list[float] | None] = {c: None for c in cols}
-    for tg in targets:
-        v0, v1 = picked[(tg["column_name"], tg["qi"])]
-        value = v0 + tg["frac"] * (v1 - v0)
-        if out[tg["column_name"]] is None:
-            out[tg["column_name"]] = [None] * len(probs)
-        out[tg["column_name"]][tg["qi"]] = float(value)
-    return counts, out
+        return {}
+    values = _values(df, cols)
+    counts = _counts(values)
+
+    def unfilled(n: int, rows: int, rank: int) -> int | None:
+        """The rank before filling, None for a filled row."""
+        middle = (n + 1) // 2
+        return rank if rank < middle else None if rank < middle + rows - n else rank - rows + n
+
+    ranks = {c: {*_ends(n, 0.5), *(r for q in probs for end in _ends(rows, q) if (r := unfilled(n, rows, end)) is not None)} for c, (n, rows) in counts.items()}
+    at = _order_statistics(values, {c: n for c, (n, _) in counts.items()}, ranks, window_rows)
+    out = {}
+    for c, (n, rows) in counts.items():
+        median = _between(*(at[c, r] for r in _ends(n, 0.5)), n, 0.5)
+        ends = lambda q: (median if (r := unfilled(n, rows, end)) is None else at[c, r] for end in _ends(rows, q))
+        out[c] = median, [_between(*ends(q), rows, q) for q in probs]
+    return out
