@@ -42,9 +42,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     bpe = ByteBPE(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), bpe.encode("text").alias("token_ids"))
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                          (bpe.decode(F.col("token_ids")) == F.col("text").cast("binary")).alias("round_trip"))
+    encoded = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), bpe.round_trip("text").alias("tokens"))
+    return encoded.select("doc_id", "lang", "source", F.size("tokens.ids").alias("n_tokens"), F.col("tokens.ids").alias("token_ids"),
+                          (F.col("tokens.decoded") == F.col("text").cast("binary")).alias("round_trip"))
 
 
 STAGES = [

@@ -14,7 +14,8 @@ import base64
 import os
 import sys
 import unicodedata
-from functools import lru_cache
+from array import array
+from functools import cached_property, lru_cache
 
 import duckdb
 import numpy as np
@@ -33,9 +34,9 @@ _ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 _WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Rows that one recursive query starts from, and the longest piece it takes: its rows grow with the square of a piece.
-_QUERY_BYTES, _LONGEST = 200_000, 64
+_QUERY_BYTES, _LONGEST = 50_000, 64
 #: Texts encoded at once, and pieces whose ids a process keeps for the next ones.
-_SLICE_BYTES, _REMEMBERED = 6 << 20, 250_000
+_SLICE_BYTES, _REMEMBERED = 2 << 20, 250_000
 
 _ENCODE = """
 with recursive parts(step, piece, pos, id, next) as (
@@ -105,23 +106,45 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _database() -> duckdb.DuckDBPyConnection:
+    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+
+
 class Codec:
-    """Merge table and vocabulary of one rank file, in an in-memory DuckDB of one thread."""
+    """Encoder and decoder of one rank file.  Their tables are made when first used, as most processes only do one of the two."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
+        self.ranks = ranks
         self.seen: dict[bytes, bytes] = {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        merges = [(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
-                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        pairs = pa.table({"pair": [m[0] for m in merges], "rank": pa.array([m[1] for m in merges], pa.int32())})
-        tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": [token.decode("latin-1") for token in ranks]})
-        self.db.register("given_pairs", pairs)
-        self.db.register("given_tokens", tokens)
-        self.db.sql("create table merges as from given_pairs")
-        self.db.sql("create table vocabulary as from given_tokens")
-        self.long = tiktoken.Encoding("long pieces", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def merging(self) -> duckdb.DuckDBPyConnection:
+        """A database with the merge table."""
+        ranks, pairs, merged = self.ranks, array("q"), array("i")
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if token[:i] in ranks and token[i:] in ranks:
+                    pairs.append(ranks[token[:i]] << 32 | ranks[token[i:]])
+                    merged.append(rank)
+        db = _database()
+        db.register("given", pa.table({"pair": np.array(pairs), "rank": np.array(merged)}))
+        db.execute("create table merges as from given")
+        db.unregister("given")
+        return db
+
+    @cached_property
+    def spelling(self) -> duckdb.DuckDBPyConnection:
+        """A database with the bytes of every token."""
+        db = _database()
+        db.register("given", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "bytes": [token.decode("latin-1") for token in self.ranks]}))
+        db.execute("create table vocabulary as from given")
+        db.unregister("given")
+        return db
+
+    @cached_property
+    def long(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("long pieces", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def _query(self, pieces: list[bytes]) -> pa.Array:
         size = np.array([len(p) for p in pieces])
@@ -129,16 +152,16 @@ class Codec:
         end = np.cumsum(size)
         following = np.append(ids[1:], -1)
         following[end - 1] = -1
-        self.db.register("bytes_of_pieces", pa.table({
+        self.merging.register("bytes_of_pieces", pa.table({
             "piece": np.repeat(np.arange(len(pieces), dtype=np.int32), size),
             "pos": (np.arange(len(ids)) - np.repeat(end - size, size)).astype(np.int32), "id": ids, "next": following.astype(np.int32)}))
-        return self.db.sql(_ENCODE).to_arrow_table()["ids"].combine_chunks()
+        return self.merging.sql(_ENCODE).to_arrow_table()["ids"].combine_chunks()
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of each piece, as packed 32-bit integers.  A piece that is a token is that token; the few very long ones go to tiktoken."""
         if len(self.seen) > _REMEMBERED:
             self.seen.clear()
-        out = [self.tokens.get(piece, self.seen.get(piece)) for piece in pieces]
+        out = [np.int32(self.ranks[piece]).tobytes() if piece in self.ranks else self.seen.get(piece) for piece in pieces]
         left, size = [], 0
         for i, ids in enumerate(out):
             if ids is None:
@@ -194,10 +217,10 @@ class Codec:
         while first < len(rows):  # some hundred thousand tokens at a time
             last = max(first + 1, int(np.searchsorted(np.cumsum(size[first:]), 2 * _QUERY_BYTES)) + first)
             part, n = rows.slice(first, last - first), size[first:last]
-            self.db.register("tokens", pa.table({
+            self.spelling.register("tokens", pa.table({
                 "row": np.repeat(np.arange(len(n), dtype=np.int32), n),
                 "pos": (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32), "id": part.flatten()}))
-            found = iter(self.db.sql(_DECODE).to_arrow_table()["text"].to_pylist())
+            found = iter(self.spelling.sql(_DECODE).to_arrow_table()["text"].to_pylist())
             out += [next(found).encode("latin-1") if k else b"" for k in n.tolist()]
             first = last
         return pa.array(out, pa.binary())
@@ -236,6 +259,16 @@ class ByteBPE:
             return _codec(ranks).decode(rows)
         return decode_ids(F.coalesce(ids, F.array().cast("array<int>")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Struct of the token ids of a text and the bytes that these decode to, by one Python process per task."""
+        ranks = self.ranks
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = _codec(ranks).encode(texts)
+            return pa.StructArray.from_arrays([ids, _codec(ranks).decode(ids)], ["ids", "decoded"])
+        return encode_and_decode(text)
+
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text that they decode to."""
@@ -244,7 +277,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def token_digests(documents: DataFrame, bpe: ByteBPE, *, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    ids = documents.select(doc, bpe.encode(text).alias("ids"))
+    ids = documents.select(doc, bpe.round_trip(text).alias("r")).select(doc, "r.ids", "r.decoded")
     return ids.select(doc, F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
