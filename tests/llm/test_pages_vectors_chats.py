@@ -44,6 +44,18 @@ def test_main_text_keeps_the_article_and_drops_what_surrounds_it():
     assert main_text(None) == main_text("") == main_text("<p> </p><!-- open") == ""
 
 
+def test_articles_survive_the_names_and_forms_around_them():
+    article = "<article><h1>Head</h1><p>Text of the article.</p></article>"
+    for page in (f'<div class="content has-sidebar">{article}</div>', f'<body><form id="page" method="post"><nav>Home</nav>{article}</form></body>',
+                 '<article><header class="entry-header"><h1>Head</h1></header><p>Text of the article.</p></article>',
+                 '<article><div class="header"><h1>Head</h1></div><p data-id="menu">Text of the article.</p></article>', f'<div class="sidebar">{article}</div>',
+                 f'{article}<div id="comments" class="comments-area"><article class="comment">First!</article></div><aside><article>More</article></aside>'):
+        assert main_text(page) == "Head\nText of the article.", page
+    text = "The cat is in the house and it is on the roof of the barn. " * 5
+    for page in (f'<aside><article>Teaser</article></aside><div class="content"><p>{text}</div>', f"<form><p>{text}</form>"):
+        assert main_text(page) == text.strip()
+
+
 def test_main_text_without_an_article_follows_density_and_neighbours():
     long = "The cat is in the house and it is on the roof of the barn. " * 5
     links = "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(9))

@@ -24,12 +24,13 @@ _MARKUP = re.compile(
     r"""|</?[a-z!?][^>]*>""", re.S | re.I)
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside body div dl fieldset figure footer form head header main menu nav ol section table ul dialog".split())
-_FURNITURE = frozenset("aside dialog fieldset footer form head menu nav".split())
-#: Words of class, id and role that mark page furniture.
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_FURNITURE = frozenset("aside dialog fieldset footer head menu nav".split())
+#: Words of class, id and role that mark page furniture, alone or joined with each other and with words for parts of a page.
+_FURNITURE_NAME = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notice"
+                   r"|pager|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+_PART = r"(?:area|box|buttons|links|list|posts|section|site)"
+_FURNITURE_NAMES = re.compile(rf"(?:{_PART}[-_])*{_FURNITURE_NAME}(?:[-_](?:{_FURNITURE_NAME}|{_PART}))*", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Very common words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
 a an and are as at be by for from has have he in is it of on or that the this to was were which with you
@@ -45,7 +46,19 @@ class Block:
     text: str
     linked: int
     furniture: bool
-    article: bool
+    form: bool
+    article: int  # number of the outermost article or main around it, 0 for none
+    framed: bool  # that article stands in furniture
+
+    @property
+    def running(self) -> int:
+        return len(self.text) - self.linked
+
+
+def _named_furniture(attributes: str, article: int) -> bool:
+    """Whether a whole word of class, id or role names furniture; a header in an article holds its title."""
+    words = " ".join("".join(found) + " " for found in _NAMES.findall(attributes)).split()
+    return any(_FURNITURE_NAMES.fullmatch(word) and not (article and word.lower() == "header") for word in words)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -53,7 +66,8 @@ def blocks_of(page: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     linked, in_link, at = 0, False, 0
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, furniture, article
+    open_tags: list[tuple[str, bool, bool, int, bool]] = [("", False, False, 0, False)]  # tag, then the marks of a block
+    articles = 0
 
     def close_block() -> None:
         nonlocal text, linked
@@ -82,10 +96,16 @@ def blocks_of(page: str) -> list[Block]:
             in_link = False
             if tag in _CONTAINERS:
                 if not mark["end"]:
-                    _, furniture, article = open_tags[-1]
-                    named = " ".join(_NAMES.findall(mark["rest"])) if tag not in ("body", "article", "main") and mark["rest"] else ""
-                    furniture |= tag in _FURNITURE or tag == "header" and not article or bool(named and _FURNITURE_NAMES.search(named))
-                    open_tags.append((tag, furniture, article or tag in ("article", "main")))
+                    _, furniture, form, article, framed = open_tags[-1]
+                    if tag in ("article", "main"):
+                        if not article:
+                            articles += 1
+                            furniture, form, article, framed = False, False, articles, furniture
+                    elif tag == "form":
+                        form = True
+                    elif tag != "body":
+                        furniture |= tag in _FURNITURE or tag == "header" and not article or _named_furniture(mark["rest"], article)
+                    open_tags.append((tag, furniture, form, article, framed))
                 elif any(x[0] == tag for x in open_tags[-64:]):
                     while open_tags.pop()[0] != tag:
                         pass
@@ -111,8 +131,8 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
         seen, found = (len(blocks) + 1, False), [(0, False)] * len(blocks)
         inside = False
         for i in order:
-            if blocks[i].article != inside:
-                inside = blocks[i].article
+            if bool(blocks[i].article) != inside:
+                inside = not inside
                 seen = (1, True) if inside else (len(blocks) + 1, False)
             elif labels[i] is None:
                 seen = seen[0] + 1, seen[1]
@@ -125,9 +145,29 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     return [label if label is not None else (a[1] and b[1]) if a[0] == b[0] else min(a, b)[1] for label, a, b in zip(labels, ahead, behind)]
 
 
+def settle_marks(blocks: list[Block]) -> None:
+    """Decide the marks that need the whole page.
+
+    A form is furniture unless it holds most of the page's text, as one around the whole page does.  An article in
+    furniture, such as a teaser or a comment, is furniture too unless no other article and not all text outside is longer.
+    """
+    in_forms = sum(b.running for b in blocks if b.form)
+    if 2 * in_forms <= sum(b.running for b in blocks):
+        for b in blocks:
+            b.furniture |= b.form
+    sizes: dict[tuple[int, bool], int] = {}
+    for b in blocks:
+        if not b.furniture:
+            sizes[b.article, b.framed] = sizes.get((b.article, b.framed), 0) + b.running
+    longest = max((size for (_, framed), size in sizes.items() if not framed), default=0)
+    for b in blocks:
+        b.furniture |= b.framed and sizes.get((b.article, True), 0) < longest
+
+
 def main_text(page: str | None) -> str:
     """The text blocks of a page in order, a line each; of a page that marks an article, only what stands in it."""
     blocks = blocks_of(page or "")
+    settle_marks(blocks)
     if any(b.article and not b.furniture for b in blocks):
         blocks = [b for b in blocks if b.article]
     return "\n".join(b.text for b, kept in zip(blocks, second_pass(blocks, [first_pass(b) for b in blocks])) if kept)
