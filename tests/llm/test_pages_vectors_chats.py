@@ -56,6 +56,13 @@ def test_articles_survive_the_names_and_forms_around_them():
         assert main_text(page) == text.strip()
 
 
+def test_text_goes_on_after_elements_without_their_end_tag():
+    for odd in ('<svg class="x"/>', "<svg-icon></svg-icon>", "<button-bar>", "<button_x>", "<div><button></div>", "<div><select></div>", "<object>", "<noscript>", "<template>",
+                '<svg><title/><g><svg><text>no</text></svg></g></svg>', "<button><div>no</div></button>", "<button><button>no</button>", "<script>'<p>no'</script >"):
+        assert main_text(f"<article><p>One{odd}<p>two<p>three</article><footer><button>no</button><svg></svg></footer>").split() == ["One", "two", "three"], odd
+    assert main_text("<article><p>One <button>no</button>two <style>p{}") == "One two"
+
+
 def test_main_text_without_an_article_follows_density_and_neighbours():
     long = "The cat is in the house and it is on the roof of the barn. " * 5
     links = "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(9))

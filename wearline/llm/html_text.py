@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,12 @@ from pyspark.sql.types import StringType
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(?P<raw>script|style|noscript|template|svg|iframe|object|select|textarea|button|title)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>"'<]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"""|</?[a-z!?][^>]*>""", re.S | re.I)
+#: Elements whose content is plain characters up to their end tag, or to the end of the page.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for tag in ("script", "style", "iframe", "textarea", "title")}
+#: Elements whose content is no text of the page; where the end tag is missing, what follows is kept.
+_HIDDEN = frozenset("button noscript object select svg template".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside body div dl fieldset figure footer form head header main menu nav ol section table ul dialog".split())
 _FURNITURE = frozenset("aside dialog fieldset footer head menu nav".split())
@@ -61,56 +64,82 @@ def _named_furniture(attributes: str, article: int) -> bool:
     return any(_FURNITURE_NAMES.fullmatch(word) and not (article and word.lower() == "header") for word in words)
 
 
+@dataclass
+class _Open:
+    """An open element: the marks of the blocks in it, and for hidden ones where the page's parts stood before it."""
+
+    tag: str
+    furniture: bool = False
+    form: bool = False
+    article: int = 0
+    framed: bool = False
+    parts: int = 0
+    in_link: bool = False
+
+
 def blocks_of(page: str) -> list[Block]:
     """Text between block marks, white space made one space, with its place and its amount of link text."""
-    out: list[Block] = []
-    text: list[str] = []
-    linked, in_link, at = 0, False, 0
-    open_tags: list[tuple[str, bool, bool, int, bool]] = [("", False, False, 0, False)]  # tag, then the marks of a block
-    articles = 0
-
-    def close_block() -> None:
-        nonlocal text, linked
-        joined = " ".join("".join(text).split())
-        if joined:
-            out.append(Block(joined, linked, *open_tags[-1][1:]))
-        text, linked = [], 0
+    parts: list[tuple[str, bool] | _Open] = []  # text and whether it is link text, or the element that a block ends in
+    in_link, at, articles = False, 0, 0
+    open_tags = [_Open("")]
 
     def add(part: str) -> None:
-        nonlocal linked
         if part:
-            part = html.unescape(part) if "&" in part else part
-            text.append(part)
-            linked += len(part.strip()) if in_link else 0
+            parts.append((html.unescape(part) if "&" in part else part, in_link))
 
-    for mark in _MARKUP.finditer(page):
+    while mark := _MARKUP.search(page, at):
         add(page[at : mark.start()])
         at = mark.end()
-        tag = (mark["tag"] or "").lower()
-        if tag == "a":
+        tag, rest, inner = (mark["tag"] or "").lower(), mark["rest"] or "", open_tags[-1]
+        if tag in _RAW:
+            if not mark["end"] and not (rest.endswith("/") and any(x.tag == "svg" for x in open_tags)):
+                end = _RAW[tag].search(page, at)
+                at = end.end() if end else len(page)
+        elif tag == "a":
             in_link = not mark["end"]
         elif tag == "br":
-            text.append(" ")
+            parts.append((" ", False))
+        elif tag in _HIDDEN:
+            if not mark["end"]:
+                if not (tag == "svg" and rest.endswith("/")):
+                    open_tags.append(replace(inner, tag=tag, parts=len(parts), in_link=in_link))
+            elif any(x.tag == tag for x in open_tags[-64:]):
+                while (closed := open_tags.pop()).tag != tag:
+                    pass
+                del parts[closed.parts :]
+                in_link = closed.in_link
         elif tag and tag not in _INLINE:
-            close_block()
+            parts.append(inner)
             in_link = False
             if tag in _CONTAINERS:
                 if not mark["end"]:
-                    _, furniture, form, article, framed = open_tags[-1]
+                    now = replace(inner, tag=tag)
                     if tag in ("article", "main"):
-                        if not article:
+                        if not now.article:
                             articles += 1
-                            furniture, form, article, framed = False, False, articles, furniture
+                            now = _Open(tag, article=articles, framed=now.furniture)
                     elif tag == "form":
-                        form = True
+                        now.form = True
                     elif tag != "body":
-                        furniture |= tag in _FURNITURE or tag == "header" and not article or _named_furniture(mark["rest"], article)
-                    open_tags.append((tag, furniture, form, article, framed))
-                elif any(x[0] == tag for x in open_tags[-64:]):
-                    while open_tags.pop()[0] != tag:
+                        now.furniture |= tag in _FURNITURE or tag == "header" and not now.article or _named_furniture(rest, now.article)
+                    open_tags.append(now)
+                elif any(x.tag == tag for x in open_tags[-64:]):
+                    while open_tags.pop().tag != tag:
                         pass
     add(page[at:])
-    close_block()
+    parts.append(open_tags[-1])
+
+    out: list[Block] = []
+    text: list[str] = []
+    linked = 0
+    for part in parts:
+        if isinstance(part, tuple):
+            text.append(part[0])
+            linked += len(part[0].strip()) if part[1] else 0
+        else:
+            if joined := " ".join("".join(text).split()):
+                out.append(Block(joined, linked, part.furniture, part.form, part.article, part.framed))
+            text, linked = [], 0
     return out
 
 
