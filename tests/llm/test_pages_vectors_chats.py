@@ -63,6 +63,11 @@ def test_text_goes_on_after_elements_without_their_end_tag():
     assert main_text("<article><p>One <button>no</button>two <style>p{}") == "One two"
 
 
+def test_links_in_an_article_are_text():
+    page = "<article><h1><a href=/1>Head</a></h1><p>See <a href=/2>the long report</a>.<ul><li><a href=/3>Source</a></ul><nav><a href=/>Home</a></nav></article>"
+    assert main_text(page) == "Head\nSee the long report.\nSource"
+
+
 def test_main_text_without_an_article_follows_density_and_neighbours():
     long = "The cat is in the house and it is on the roof of the barn. " * 5
     links = "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(9))

@@ -3,7 +3,7 @@
 Markup cuts a page into blocks, and each block keeps where it stands, how much of it is link text, and how dense in
 stop words it is.  The first pass decides the clear blocks: page furniture and lists of links go, long running text
 stays.  The second pass gives short and unclear blocks the label of the nearest decided neighbour.  Where a page marks
-its article, the article's own edges count as decided text, so nothing between them is lost for being short or odd.
+its article, all of it is text but the furniture in it, so nothing is lost for being short, odd or a link.
 """
 
 from __future__ import annotations
@@ -144,33 +144,28 @@ def blocks_of(page: str) -> list[Block]:
 
 
 def first_pass(block: Block) -> bool | None:
-    """True for text, False for furniture, None for blocks that their neighbours decide."""
-    if block.furniture or block.linked > LINKED * len(block.text):
+    """True for text, False for furniture, None for blocks that their neighbours decide; in an article only furniture goes."""
+    if block.furniture or block.article:
+        return not block.furniture
+    if block.linked > LINKED * len(block.text):
         return False
-    if block.article or len(block.text) < SHORT:
+    if len(block.text) < SHORT:
         return None
     words = block.text.lower().split()
     dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     return True if dense >= DENSE and len(block.text) >= LONG else False if dense < SPARSE else None
 
 
-def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
-    """Unclear blocks take the label of the nearest decided block, furniture winning a tie; an article begins and ends as text."""
+def second_pass(labels: list[bool | None]) -> list[bool]:
+    """Unclear blocks take the label of the nearest decided block, furniture winning a tie."""
     def nearest(order: range) -> list[tuple[int, bool]]:
-        seen, found = (len(blocks) + 1, False), [(0, False)] * len(blocks)
-        inside = False
+        seen, found = (len(labels) + 1, False), [(0, False)] * len(labels)
         for i in order:
-            if bool(blocks[i].article) != inside:
-                inside = not inside
-                seen = (1, True) if inside else (len(blocks) + 1, False)
-            elif labels[i] is None:
-                seen = seen[0] + 1, seen[1]
-            if labels[i] is not None and not (inside and not labels[i]):
-                seen = 0, bool(labels[i])
+            seen = (seen[0] + 1, seen[1]) if labels[i] is None else (0, bool(labels[i]))
             found[i] = seen
         return found
 
-    ahead, behind = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))
+    ahead, behind = nearest(range(len(labels))), nearest(range(len(labels) - 1, -1, -1))
     return [label if label is not None else (a[1] and b[1]) if a[0] == b[0] else min(a, b)[1] for label, a, b in zip(labels, ahead, behind)]
 
 
@@ -199,7 +194,7 @@ def main_text(page: str | None) -> str:
     settle_marks(blocks)
     if any(b.article and not b.furniture for b in blocks):
         blocks = [b for b in blocks if b.article]
-    return "\n".join(b.text for b, kept in zip(blocks, second_pass(blocks, [first_pass(b) for b in blocks])) if kept)
+    return "\n".join(b.text for b, kept in zip(blocks, second_pass([first_pass(b) for b in blocks])) if kept)
 
 
 @F.arrow_udf(StringType())
