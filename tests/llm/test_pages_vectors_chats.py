@@ -74,6 +74,14 @@ def test_main_text_without_an_article_follows_density_and_neighbours():
     assert main_text(f"<body><ul>{links}</ul><p>{long}<p>Short.<p>{long}<ul>{links}</ul><p>Imprint</body>") == f"{long.strip()}\nShort.\n{long.strip()}"
 
 
+def test_main_text_needs_neither_long_paragraphs_nor_known_languages():
+    links = "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(9))
+    for line in ("The mayor opened the bridge on Monday.", "Il sindaco ha inaugurato ieri mattina il nuovo ponte sopra il fiume, dopo anni di lavori.",
+                 "Мэр открыл новый мост через реку после многих лет строительства и ремонта.", "市长星期一宣布新桥正式通车。" * 9):
+        page = f"<ul>{links}</ul><h1>{line}</h1><p>{line}<p><a href=/more>Read more</a><p>{line}<p>{line}<ul>{links}</ul><p>Imprint"
+        assert main_text(page) == "\n".join([line] * 4), line
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=8).astype(np.float32).tolist() for i in range(300)}

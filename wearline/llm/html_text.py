@@ -2,7 +2,7 @@
 
 Markup cuts a page into blocks, and each block keeps where it stands, how much of it is link text, and how dense in
 stop words it is.  The first pass decides the clear blocks: page furniture and lists of links go, long running text
-stays.  The second pass gives short and unclear blocks the label of the nearest decided neighbour.  Where a page marks
+and the longest run of blocks with few links stay.  The second pass gives short and unclear blocks the label of the nearest decided neighbour.  Where a page marks
 its article, all of it is text but the furniture in it, so nothing is lost for being short, odd or a link.
 """
 
@@ -143,17 +143,46 @@ def blocks_of(page: str) -> list[Block]:
     return out
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for text, False for furniture, None for blocks that their neighbours decide; in an article only furniture goes."""
-    if block.furniture or block.article:
-        return not block.furniture
-    if block.linked > LINKED * len(block.text):
-        return False
-    if len(block.text) < SHORT:
-        return None
+def _clear(block: Block) -> bool:
+    return not block.furniture and block.linked <= LINKED * len(block.text)
+
+
+def _density(block: Block) -> float:
     words = block.text.lower().split()
-    dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    return True if dense >= DENSE and len(block.text) >= LONG else False if dense < SPARSE else None
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def longest_run(blocks: list[Block]) -> range:
+    """The stretch with the most text for its links and furniture; a single link or advert between paragraphs does not end it."""
+    best, total, first, run = 0, 0, 0, range(0)
+    for i, block in enumerate(blocks):
+        if total <= 0:
+            total, first = 0, i
+        total += len(block.text) if _clear(block) else -SHORT
+        if total > best:
+            best, run = total, range(first, i + 1)
+    return run
+
+
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """True for text, False for furniture, None for blocks that their neighbours decide.
+
+    In an article only furniture goes.  Elsewhere the longest run of blocks with few links is text, and few stop words
+    speak against a block only where most of that run has them, as in the languages of the list.
+    """
+    run = longest_run(blocks)
+    body = [b for b in blocks[run.start : run.stop] if not b.article and _clear(b)]
+    listed = 2 * sum(len(b.text) for b in body if _density(b) >= SPARSE) >= sum(len(b.text) for b in body)
+
+    def label(i: int, block: Block) -> bool | None:
+        if block.article or not _clear(block):
+            return bool(block.article) and not block.furniture
+        dense = _density(block) if len(block.text) >= SHORT else SPARSE
+        if dense < SPARSE and listed:
+            return False
+        return True if i in run or dense >= DENSE and len(block.text) >= LONG else None
+
+    return [label(i, block) for i, block in enumerate(blocks)]
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -194,7 +223,7 @@ def main_text(page: str | None) -> str:
     settle_marks(blocks)
     if any(b.article and not b.furniture for b in blocks):
         blocks = [b for b in blocks if b.article]
-    return "\n".join(b.text for b, kept in zip(blocks, second_pass([first_pass(b) for b in blocks])) if kept)
+    return "\n".join(b.text for b, kept in zip(blocks, second_pass(first_pass(blocks))) if kept)
 
 
 @F.arrow_udf(StringType())
