@@ -74,6 +74,13 @@ def test_main_text_without_an_article_follows_density_and_neighbours():
     assert main_text(f"<body><ul>{links}</ul><p>{long}<p>Short.<p>{long}<ul>{links}</ul><p>Imprint</body>") == f"{long.strip()}\nShort.\n{long.strip()}"
 
 
+def test_end_tags_close_elements_at_any_depth():
+    text = "The cat is in the house and it is on the roof of the barn. " * 5
+    for inside in ("<div>x" * 200, "<ul><li>x" * 64, "</section></div>" * 70):
+        assert main_text(f"<nav>{inside}</nav><p>{text}") == text.strip()
+        assert main_text(f"<article><p>One<aside>{inside}</aside><p>two</article>") == "One\ntwo"
+
+
 def test_main_text_needs_neither_long_paragraphs_nor_known_languages():
     links = "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(9))
     for line in ("The mayor opened the bridge on Monday.", "Il sindaco ha inaugurato ieri mattina il nuovo ponte sopra il fiume, dopo anni di lavori.",

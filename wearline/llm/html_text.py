@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -82,6 +83,20 @@ def blocks_of(page: str) -> list[Block]:
     parts: list[tuple[str, bool] | _Open] = []  # text and whether it is link text, or the element that a block ends in
     in_link, at, articles = False, 0, 0
     open_tags = [_Open("")]
+    opened: Counter[str] = Counter()
+
+    def enter(element: _Open) -> None:
+        open_tags.append(element)
+        opened[element.tag] += 1
+
+    def leave(tag: str) -> _Open | None:
+        """Close the innermost element of this tag and all in it; an end tag without a start closes nothing."""
+        while opened[tag]:
+            closed = open_tags.pop()
+            opened[closed.tag] -= 1
+            if closed.tag == tag:
+                return closed
+        return None
 
     def add(part: str) -> None:
         if part:
@@ -92,7 +107,7 @@ def blocks_of(page: str) -> list[Block]:
         at = mark.end()
         tag, rest, inner = (mark["tag"] or "").lower(), mark["rest"] or "", open_tags[-1]
         if tag in _RAW:
-            if not mark["end"] and not (rest.endswith("/") and any(x.tag == "svg" for x in open_tags)):
+            if not mark["end"] and not (rest.endswith("/") and opened["svg"]):
                 end = _RAW[tag].search(page, at)
                 at = end.end() if end else len(page)
         elif tag == "a":
@@ -102,10 +117,8 @@ def blocks_of(page: str) -> list[Block]:
         elif tag in _HIDDEN:
             if not mark["end"]:
                 if not (tag == "svg" and rest.endswith("/")):
-                    open_tags.append(replace(inner, tag=tag, parts=len(parts), in_link=in_link))
-            elif any(x.tag == tag for x in open_tags[-64:]):
-                while (closed := open_tags.pop()).tag != tag:
-                    pass
+                    enter(replace(inner, tag=tag, parts=len(parts), in_link=in_link))
+            elif closed := leave(tag):
                 del parts[closed.parts :]
                 in_link = closed.in_link
         elif tag and tag not in _INLINE:
@@ -122,10 +135,9 @@ def blocks_of(page: str) -> list[Block]:
                         now.form = True
                     elif tag != "body":
                         now.furniture |= tag in _FURNITURE or tag == "header" and not now.article or _named_furniture(rest, now.article)
-                    open_tags.append(now)
-                elif any(x.tag == tag for x in open_tags[-64:]):
-                    while open_tags.pop().tag != tag:
-                        pass
+                    enter(now)
+                else:
+                    leave(tag)
     add(page[at:])
     parts.append(open_tags[-1])
 
