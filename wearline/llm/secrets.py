@@ -1,10 +1,10 @@
 """Secret scans: fixed patterns for known credentials, and a conditional random field for what they miss.
 
-A token is a run of the characters that keys are made of.  The field tags each token as beginning a secret, going
-on with one, or outside, from its shape, the words beside it and the kind of file, and Viterbi's algorithm finds the
-likeliest tags of a whole chain.  Tokens shorter than eight characters or without a digit are outside by rule, so a
-chain falls into independent stretches between them.  The field learns from what the patterns find in a bounded
-sample of texts; it adds spans, and never takes away those of the patterns.
+A token is a run of the characters that keys are made of.  The field tags each token of a text as beginning a secret,
+going on with one, or outside, from its shape, the words beside it and the kind of file, and Viterbi's algorithm finds
+the likeliest tags of the whole text.  The field learns from what the patterns find in a bounded sample of texts, and
+from the same texts with the digits of their secrets made letters, as keys need not have digits; it adds spans, and
+never takes away those of the patterns.
 """
 
 from __future__ import annotations
@@ -35,12 +35,15 @@ _LOWER, _UPPER, _DIGIT = ((_bytes >= a) & (_bytes <= b) for a, b in ((97, 122),
 _KEY = _LOWER | _UPPER | _DIGIT | np.isin(_bytes, list(b"+/_.=-"))
 _KIND = _LOWER * 1 + _UPPER * 2 + _DIGIT * 3
 _NOT_HEX = _KEY & ~_DIGIT & ~((_bytes >= 97) & (_bytes <= 102))
+_VOWEL = np.isin(_bytes, list(b"aeiouyAEIOUY"))
 _CODE = np.isin(_bytes, list(b'=:{};"<>'))
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-_FEATURES = np.array([1, 16, 16, 8, 8, 256, 1024, 1024, 4])  # values of each feature
+_FEATURES = np.array([1, 12, 16, 8, 8, 8, 256, 1024, 1024, 4])  # values of each feature
+_LENGTHS = np.array([2, 3, 4, 6, 8, 12, 16, 20, 24, 32, 64])
 _FIRST = np.cumsum(_FEATURES) - _FEATURES
 _NEVER = -30.0
+SLICE_BYTES = 1 << 19
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -52,7 +55,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 @dataclass
 class Stretches:
-    """Tokens that may be secrets: byte range, row, features, and the stretch that each belongs to."""
+    """The tokens of texts: byte range, row, features, and the chain that each belongs to."""
 
     start: np.ndarray
     end: np.ndarray
@@ -66,33 +69,32 @@ def _running(mask: np.ndarray) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> Stretches:
+    """All tokens of each text, a chain per text."""
     table = WordTable(data, offsets, _KEY, False)
-    digits = _running(_DIGIT[data])
-    token = np.flatnonzero((table.end - table.start >= 8) & (digits[table.end] > digits[table.start]))
-    start, end = table.start[token], table.end[token]
-    row = np.searchsorted(offsets, start, "right") - 1
-    joined = np.zeros(len(token), bool)
-    joined[1:] = (np.diff(token) == 1) & (np.diff(row) == 0)
-    if not len(token):
-        return Stretches(start, end, row, np.zeros((0, len(_FEATURES)), np.int64), row)
+    start, end = table.start, table.end
+    row = np.repeat(np.arange(len(offsets) - 1), table.counts)
+    if not len(start):
+        return Stretches(start, end, row, np.zeros((0, len(_FEATURES)), np.int32), row)
     size = end - start
-    share = lambda mask, scale: np.minimum((_running(mask)[end] - _running(mask)[start]) * scale // size, scale - 1)
+
+    def count(mask: np.ndarray) -> np.ndarray:
+        running = _running(mask)
+        return running[end] - running[start]
+
+    share = lambda mask, scale: np.minimum(count(mask) * scale // size, scale - 1)
     kinds = _KIND[data]
     turns = np.append(False, kinds[1:] != kinds[:-1])
-    has = sum(((_running(mask[data])[end] > _running(mask[data])[start]).astype(np.int64) << i) for i, mask in enumerate((_LOWER, _UPPER, _NOT_HEX, _KEY & (_KIND == 0))))
+    has = sum((count(mask[data]) > 0).astype(np.int32) << i for i, mask in enumerate((_LOWER, _UPPER, _NOT_HEX, _KEY & (_KIND == 0))))
     low = np.where(_UPPER[data], data + 32, data).astype(np.uint8)
-
-    def beside(step: int) -> np.ndarray:
-        other = np.clip(token + step, 0, len(table.start) - 1)
-        hashes = byte_range_hashes(low, table.start[other], table.end[other]) % np.uint64(1023) + np.uint64(1)
-        return np.where((other == token + step) & (np.searchsorted(offsets, table.start[other], "right") - 1 == row), hashes.astype(np.int64), 0)
-
+    hashes = (byte_range_hashes(low, start, end) % np.uint64(1023)).astype(np.int32) + 1
+    joined = row[1:] == row[:-1]
     code = _running(_CODE[data])
     signs = (code[offsets[1:]] - code[offsets[:-1]]) * 50 // np.maximum(np.diff(offsets), 1)
     before = np.where(start > offsets[row], data[np.maximum(start - 1, 0)], 0)
-    features = np.column_stack([np.zeros(len(token), np.int64), np.minimum(size // 4, 15), has, share(_DIGIT[data], 8), share(turns, 8),
-                                before, beside(-1), beside(1), np.minimum(signs[row], 3)])
-    return Stretches(start, end, row, features + _FIRST, np.cumsum(~joined) - 1)
+    features = np.column_stack([x.astype(np.int32) for x in (
+        np.zeros(len(start)), np.searchsorted(_LENGTHS, size, "right"), has, share(_DIGIT[data], 8), share(turns, 8), share(_VOWEL[data], 8),
+        before, np.append(0, hashes[:-1] * joined), np.append(hashes[1:] * joined, 0), np.minimum(signs[row], 3))])
+    return Stretches(start, end, row, features + _FIRST.astype(np.int32), row)
 
 
 def _padded(stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,31 +117,47 @@ class SecretTagger:
     steps: np.ndarray
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
-        return self.weights[features].sum(1)
+        return sum(self.weights[column] for column in features.T)
 
     def tags(self, found: Stretches) -> np.ndarray:
-        """The likeliest tags of each stretch (Viterbi), all stretches at once."""
-        if not len(found.stretch):
-            return np.zeros(0, np.int64)
-        score = self.emissions(found.features)
-        tags = np.zeros(len(score), np.int64)
-        size = np.bincount(found.stretch)
-        for low, high in zip(bounds := [0, *(2 ** i for i in range(0, 40))], bounds[1:]):  # alike lengths together
-            chosen = np.flatnonzero((size[found.stretch] > low) & (size[found.stretch] <= high))
-            if not len(chosen):
-                continue
-            at, reach = _padded(np.unique(found.stretch[chosen], return_inverse=True)[1])
-            best, back = self.steps[OUTSIDE] + score[chosen[at[0]]], []
-            for place, n in zip(at[1:], reach[1:]):
-                ways = best[:n, :, None] + self.steps
-                back.append(ways.argmax(1))
-                best[:n] = ways.max(1) + score[chosen[place[:n]]]
-            now = (best + self.steps[:, OUTSIDE]).argmax(1)
-            for place, n, ways in zip(at[:0:-1], reach[:0:-1], reversed(back)):
-                tags[chosen[place[:n]]] = now[:n]
-                now[:n] = ways[np.arange(n), now[:n]]
-            tags[chosen[at[0]]] = now
-        return tags
+        """The likeliest tags of each chain (Viterbi).
+
+        The chains stand one behind the other, parted by a step through the outside.  This row is cut into slices that
+        are searched side by side for each tag before them; the best way through the slices then picks one search of each.
+        """
+        n = len(found.stretch)
+        length = min(256, int(n ** 0.5) + 1)
+        count = n // length + 1  # leaves one token outside at the end
+        score = np.full((3, count * length), _NEVER)
+        score[OUTSIDE] = 0
+        score[:, :n] = self.emissions(found.features).T if n else 0
+        fresh = np.ones(count * length, bool)
+        fresh[1:n] = np.diff(found.stretch) != 0
+        score, fresh = score.reshape(3, count, length).transpose(2, 0, 1).copy(), fresh.reshape(count, length).T.copy()
+        parted = self.steps[:, OUTSIDE, None] + self.steps[OUTSIDE]
+        steps = lambda place: np.where(fresh[place], parted[..., None], self.steps[..., None])
+
+        best = steps(0) + score[0]  # tag before the slice, tag now, slice
+        back = np.zeros((length, 3, 3, count), np.uint8)
+        for place in range(1, length):
+            ways = best[:, :, None] + steps(place)
+            best = ways.max(1)
+            back[place] = np.where(ways[:, 0] == best, 0, np.where(ways[:, 1] == best, 1, 2))
+            best += score[place]
+        total, entered = np.array([0, -np.inf, -np.inf]), np.zeros((count, 3), np.int64)
+        for i in range(count):
+            ways = total[:, None] + best[:, :, i]
+            entered[i], total = ways.argmax(0), ways.max(0)
+        first, last = np.zeros(count, np.int64), np.zeros(count, np.int64)
+        tag = OUTSIDE
+        for i in range(count - 1, -1, -1):
+            last[i] = tag
+            first[i] = tag = entered[i, tag]
+        tags, each = np.zeros((length, count), np.int64), np.arange(count)
+        for place in range(length - 1, -1, -1):
+            tags[place] = last
+            last = back[place, first, last, each]
+        return tags.T.ravel()[:n]
 
 
 def fit_tagger(features: np.ndarray, stretch: np.ndarray, tags: np.ndarray, rounds: int = 60, rate: float = 0.3, decay: float = 1e-3) -> SecretTagger:
@@ -181,39 +199,50 @@ def fit_tagger(features: np.ndarray, stretch: np.ndarray, tags: np.ndarray, roun
     return model
 
 
-def _taught(texts: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Stretches of texts with the tags that the patterns give."""
-    for first, last, data, offsets in slices(texts):
-        found = stretches(data, offsets)
+def _taught(texts: pa.Array, longest: int) -> Iterator[pa.RecordBatch]:
+    """Chains of at most `longest` tokens with the tags that the patterns give, once more with secrets of letters alone."""
+    for first, last, data, offsets in slices(texts, SLICE_BYTES):
         inside = np.zeros(len(data) + 1, np.int64)
-        for row in np.unique(found.row).tolist():
-            text = data[offsets[row] : offsets[row + 1]].tobytes().decode()
-            for _, start, end in pattern_spans(text):
-                a = offsets[row] + len(text[:start].encode())
-                inside[a] += 1
-                inside[a + len(text[start:end].encode())] -= 1
-        covered = np.cumsum(inside)[found.end - 1] > 0 if len(found.end) else np.zeros(0, bool)
-        follows = np.append(False, covered[:-1] & (np.diff(found.stretch) == 0))[: len(covered)]
-        tags = np.where(covered, np.where(follows, INSIDE, BEGIN), OUTSIDE)
-        cut = np.flatnonzero(np.diff(found.stretch, prepend=-1))
-        ends = pa.array(np.append(cut, len(tags)).astype(np.int32))
-        width = len(_FEATURES)
-        yield pa.RecordBatch.from_pydict({
-            "tags": pa.ListArray.from_arrays(ends, pa.array(tags.astype(np.int32))),
-            "features": pa.ListArray.from_arrays(pa.array(ends.to_numpy() * width), pa.array(found.features.ravel().astype(np.int32)))})
-
-
-def learn_tagger(documents: DataFrame, *, text: str = "text", max_documents: int = 5000, max_stretches: int = 20_000, longest: int = 64) -> SecretTagger:
-    """Fit on at most about `max_documents` texts and `max_stretches` stretches, those over `longest` tokens left out."""
+        for row, text in enumerate(texts[first:last].to_pylist()):
+            for pattern, group, least in PATTERNS.values():
+                for m in pattern.finditer(text or ""):
+                    if m.end(group) - m.start(group) >= least:
+                        a = offsets[row] + len(text[: m.start(group)].encode())
+                        inside[a] += 1
+                        inside[a + m.end(group) - m.start(group)] -= 1
+        secret = np.cumsum(inside)[:-1] > 0
+        letters = np.where(secret & _DIGIT[data], data + (ord("g") - ord("0")), data).astype(np.uint8)
+        for content in (data, letters):
+            found = stretches(content, offsets)
+            if not len(found.row):
+                continue
+            covered = secret[found.end - 1]
+            joined = np.append(False, np.diff(found.row) == 0)
+            begin = np.flatnonzero(~joined)
+            place = np.arange(len(joined)) - np.repeat(begin, np.diff(np.append(begin, len(joined))))
+            starts = place % longest == 0
+            ends = np.append(np.flatnonzero(starts), len(starts)).astype(np.int32)
+            tags = np.where(covered, np.where(~starts & np.append(False, covered[:-1]), INSIDE, BEGIN), OUTSIDE)
+            if content is letters:  # texts without secrets are the same as before
+                taught = np.add.reduceat(covered, ends[:-1]) > 0
+            else:
+                taught = np.ones(len(ends) - 1, bool)
+            yield pa.RecordBatch.from_pydict({
+                "tags": pa.ListArray.from_arrays(pa.array(ends), pa.array(tags.astype(np.int32))),
+                "features": pa.ListArray.from_arrays(pa.array(ends * len(_FEATURES)), pa.array(found.features.ravel()))}).filter(pa.array(taught))
+
+
+def learn_tagger(documents: DataFrame, *, text: str = "text", max_documents: int = 5000, max_stretches: int = 20_000, longest: int = 4) -> SecretTagger:
+    """Fit on at most about `max_documents` texts, cut into chains of `longest` tokens; of these `max_stretches`, those with secrets first."""
     count = documents.count()
     chosen = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < F.lit(1_000_000 * max_documents // max(count, 1))
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _taught(batch.column(0))
+            yield from _taught(batch.column(0), longest)
 
     rows = documents.where(chosen).select(text).mapInArrow(teach, "tags array<int>, features array<int>")
-    rows = rows.where(F.size("tags") <= longest).orderBy(F.xxhash64("features", "tags")).limit(max_stretches).toPandas()
+    rows = rows.orderBy(F.array_max("tags") == OUTSIDE, F.xxhash64("features", "tags")).limit(max_stretches).toPandas()
     tags = np.concatenate([np.zeros(0, np.int64), *rows["tags"]]).astype(np.int64)
     features = np.concatenate([np.zeros(0, np.int64), *rows["features"]]).astype(np.int64).reshape(-1, len(_FEATURES))
     return fit_tagger(features, np.repeat(np.arange(len(rows)), [len(x) for x in rows["tags"]]), tags)
@@ -222,7 +251,7 @@ def learn_tagger(documents: DataFrame, *, text: str = "text", max_documents: int
 def text_spans(texts: pa.Array, tagger: SecretTagger) -> list[list[tuple[str, int, int]]]:
     """Spans of patterns and of the tagger for each text, by start; a learned span never overlaps one of a pattern."""
     out = [pattern_spans(text or "") for text in texts.to_pylist()]
-    for first, _, data, offsets in slices(texts):
+    for first, _, data, offsets in slices(texts, SLICE_BYTES):
         found = stretches(data, offsets)
         tags = tagger.tags(found)
         begin = np.flatnonzero(tags == BEGIN)
