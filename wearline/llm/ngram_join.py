@@ -183,7 +183,12 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_copies(documents: DataFrame, *, doc: str = "doc_id", text: str = "text", width: int = 5,
                         similarity: Similarity = Similarity(80, 100)) -> DataFrame:
-    """One document of each component, that of the smallest id; all columns as they were."""
-    groups = jaccard_components(documents, doc=doc, text=text, width=width, similarity=similarity)
+    """One document of each component, that of the smallest id; all columns as they were.
+
+    Of rows that repeat an id one stays.  Rows without an id all stay, as nothing tells which of them to keep.
+    """
+    named = documents.where(F.col(doc).isNotNull())
+    groups = jaccard_components(named, doc=doc, text=text, width=width, similarity=similarity)
     kept = groups.where(F.col(doc) == F.col("component_id")).select(doc).distinct()
-    return documents.join(kept, doc, "left_semi")
+    one_each = named.join(kept, doc, "left_semi").dropDuplicates([doc])
+    return one_each.unionByName(documents.where(F.col(doc).isNull()))
