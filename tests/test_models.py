@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
@@ -52,3 +53,17 @@ def test_parameter_search_chooses_the_lowest_mean_fold_cost(spark, data_root):
     best = min(rows, key=lambda r: r.mean_fold_cost)
     assert [r for r in rows if r.chosen][0].mean_fold_cost == best.mean_fold_cost
     assert all(r.mean_fold_cost >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("flow", ["truck_train_and_score", "truck_notebook_forest", "drive_train_and_score", "drive_main_flow_train"])
+def test_flows_pass_depth_and_bins_to_their_forest(spark, data_root, monkeypatch, flow):
+    class Asked(Exception):
+        pass
+
+    def forest(trees, **settings):
+        raise Asked(settings["max_depth"], settings["max_bins"])
+
+    monkeypatch.setattr(models, "random_forest", forest)
+    with pytest.raises(Asked) as asked:
+        getattr(models, flow)(spark, table_dir(data_root, "sf0.001"), max_depth=20, max_bins=128)
+    assert asked.value.args == (20, 128)

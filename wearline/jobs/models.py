@@ -142,9 +142,13 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, s
     return write_table(df, os.path.join(base, "training_table")), base
 
 
+#: Depth and bins of the flows' forests unless a call sets others; large tables can use deeper trees, up to 30.
+MAX_DEPTH, MAX_BINS = 12, 64
+
+
 def _fit_forest(train: DataFrame, profile, num: list[str], cat: list[str], trees: int, *, scale: bool,
-                weight: bool = False) -> PipelineModel:
-    rf = random_forest(trees, seed=0, weight_col="weight" if weight else None)
+                weight: bool = False, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:
+    rf = random_forest(trees, seed=0, max_depth=max_depth, max_bins=max_bins, weight_col="weight" if weight else None)
     pipe = generic_pipeline(rf, profile, num, cat, scale=scale)
     data = with_label_double(train)
     if weight:
@@ -175,16 +179,16 @@ def _saved_model(spark: SparkSession, flow: str, data_dir: str) -> PipelineModel
     return None if known is None else PipelineModel.load(known.first().path)
 
 
-def _truck_main_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def _truck_main_model(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:
     train, base = _stored(spark, T.training_table(spark, data_dir), "truck_train_and_score")
     num, cat = _trend_roles(train)
-    return _save_model(spark, "truck_main", data_dir, _fit_forest(train, TRUCKS, num, cat, 50, scale=True), base)
+    return _save_model(spark, "truck_main", data_dir, _fit_forest(train, TRUCKS, num, cat, 50, scale=True, max_depth=max_depth, max_bins=max_bins), base)
 
 
-def truck_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def truck_train_and_score(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DataFrame:
     """Main truck flow: trend training table, empty-column pruning, preprocessing with
     scaling, 50-tree forest; saves the fitted pipeline and writes test predictions."""
-    model = _truck_main_model(spark, data_dir)
+    model = _truck_main_model(spark, data_dir, max_depth=max_depth, max_bins=max_bins)
     test = T.scoring_table(spark, data_dir).where(F.col("split") == "test")
     preds = _predict(model, test).select(F.col(ASSET).alias("id"), F.col(PRED).alias("label"))
     return write_predictions(preds, os.path.join(output_dir(spark, "truck_predictions"), "predictions"))
@@ -208,14 +212,14 @@ NOTEBOOK_EXCLUDE = ("split", "vehicle_id", "time_step", "in_study_repair", "leng
                     "rul", "label")
 
 
-def truck_notebook_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def truck_notebook_forest(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DataFrame:
     """Truck notebook flow: 200 trees on snapshots, validation report, two CSV exports."""
     splits = T.snapshot_splits(spark, data_dir)
     train, base = _stored(spark, splits.where(F.col("split") == "train"), "truck_notebook_forest")
     feats = [c for c in train.columns if c not in NOTEBOOK_EXCLUDE]
     empty = set(empty_columns(train, feats))
     num, cat = column_roles(train.select(*[c for c in feats if c not in empty]))
-    model = _fit_forest(train, TRUCKS, num, cat, 200, scale=False)
+    model = _fit_forest(train, TRUCKS, num, cat, 200, scale=False, max_depth=max_depth, max_bins=max_bins)
     model.save(os.path.join(base, "model"))
     val = splits.where(F.col("split") == "validation")
     scored = _predict(model, val)
@@ -232,17 +236,17 @@ def truck_notebook_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_predictions(preds, os.path.join(base, "predictions"))
 
 
-def _drive_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
+def _drive_forest(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:
     train, base = _stored(spark, D.horizon_set(spark, data_dir), "drive_train_and_score")
     num, cat = _drive_feature_roles(train)
-    model = _fit_forest(train, DRIVES, num, cat, 200, scale=False, weight=True)
+    model = _fit_forest(train, DRIVES, num, cat, 200, scale=False, weight=True, max_depth=max_depth, max_bins=max_bins)
     return _save_model(spark, "drive_horizon", data_dir, model, base)
 
 
-def drive_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def drive_train_and_score(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DataFrame:
     """Drive notebook flow: class-balanced 200-tree forest on the 60-day run-up set,
     scored on validation and test drives with cost-sensitive metrics."""
-    model, base = _drive_forest(spark, data_dir), output_dir(spark, "drive_evaluation")
+    model, base = _drive_forest(spark, data_dir, max_depth=max_depth, max_bins=max_bins), output_dir(spark, "drive_evaluation")
     evals = D.eval_split(spark, data_dir)
     scored = _predict(model, evals)
     pairs = scored.select("split", F.lit("model").alias("run"), "id",
@@ -264,13 +268,13 @@ def drive_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 DRIVE_MAIN_EXCLUDE = (ASSET, "time", "failure", "failure_date", "days_to_failure", "label")
 
 
-def drive_main_flow_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def drive_main_flow_train(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> DataFrame:
     """Main drive flow: one row per drive, scaled preprocessing, 50-tree forest."""
     train, base = _stored(spark, D.training_table(spark, data_dir), "drive_main_flow")
     feats = [c for c in train.columns if c not in DRIVE_MAIN_EXCLUDE]
     empty = set(empty_columns(train, feats))
     num, cat = column_roles(train.select(*[c for c in feats if c not in empty]))
-    model = _fit_forest(train, DRIVES, num, cat, 50, scale=True)
+    model = _fit_forest(train, DRIVES, num, cat, 50, scale=True, max_depth=max_depth, max_bins=max_bins)
     model.save(os.path.join(base, "model"))
     evals = D.eval_trend_table(spark, data_dir)
     return _predict(model, evals).select("split", "id", F.col(PRED).alias("label"))
