@@ -57,6 +57,7 @@ def test_articles_survive_the_names_and_forms_around_them():
 
 
 def test_text_goes_on_after_elements_without_their_end_tag():
+    # made-up pages with deliberately broken markup
     for odd in ('<svg class="x"/>', "<svg-icon></svg-icon>", "<button-bar>", "<button_x>", "<div><button></div>", "<div><select></div>", "<object>", "<noscript>", "<template>",
                 '<svg><title/><g><svg><text>no</text></svg></g></svg>', "<button><div>no</div></button>", "<button><button>no</button>", "<script>'<p>no'</script >"):
         assert main_text(f"<article><p>One{odd}<p>two<p>three</article><footer><button>no</button><svg></svg></footer>").split() == ["One", "two", "three"], odd
@@ -75,6 +76,7 @@ def test_main_text_without_an_article_follows_density_and_neighbours():
 
 
 def test_end_tags_close_elements_at_any_depth():
+    # made-up pages with deliberately unclosed elements
     text = "The cat is in the house and it is on the roof of the barn. " * 5
     for inside in ("<div>x" * 200, "<ul><li>x" * 64, "</section></div>" * 70):
         assert main_text(f"<nav>{inside}</nav><p>{text}") == text.strip()
@@ -82,6 +84,7 @@ def test_end_tags_close_elements_at_any_depth():
 
 
 def test_main_text_needs_neither_long_paragraphs_nor_known_languages():
+    # made-up news
     links = "".join(f"<li><a href=/{i}>Section {i}</a></li>" for i in range(9))
     for line in ("The mayor opened the bridge on Monday.", "Il sindaco ha inaugurato ieri mattina il nuovo ponte sopra il fiume, dopo anni di lavori.",
                  "Мэр открыл новый мост через реку после многих лет строительства и ремонта.", "市长星期一宣布新桥正式通车。" * 9):
