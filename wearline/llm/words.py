@@ -73,6 +73,11 @@ def _range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return (total[end] - total[start]) * inverse[start]
 
 
+def range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of codes[start:end], the length included."""
+    return mix(_range_hashes(codes, start, end) + (end - start).astype(np.uint64))
+
+
 class WordTable:
     """The words of consecutive rows: byte ranges in `data`, hashes, and the word range of each row."""
 
