@@ -28,3 +28,14 @@ def cost_of(true: str | Column, pred: str | Column, matrix: tuple[tuple[int, ...
                                F.coalesce(t.cast("string"), F.lit("NULL")), F.lit(", "),
                                F.coalesce(p.cast("string"), F.lit("NULL"))))
     ).cast("long")
+
+
+def expected_costs(probabilities: Column, matrix: tuple[tuple[int, ...], ...]) -> Column:
+    """For each class, the cost to expect from predicting it, given the probability of every true class."""
+    classes = range(len(matrix))
+    return F.array(*[sum((probabilities[t] * float(matrix[t][k]) for t in classes), F.lit(0.0)) for k in classes])
+
+
+def position_of(values: Column, extreme: Column) -> Column:
+    """The first position, from 0, at which an array holds its extreme value."""
+    return (F.array_position(values, extreme) - 1).cast("int")

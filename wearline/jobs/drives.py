@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearline.functions.cleaning import nan_to_null
 from wearline.jobs.tables import load
+from wearline.operators.calendar import fill_missing_days, longest_gaps
 from wearline.operators.joins import failed_assets_only
 from wearline.operators.keys import ASSET, TIME
 from wearline.operators.outcomes import add_life_class, attach_failure_date, failure_events, last_failure
@@ -19,7 +21,7 @@ from wearline.plans.drives import (
     KEYS_AND_OUTCOMES, drive_eval_split, drive_eval_trend_table, drive_training_table,
     horizon_training_set,
 )
-from wearline.profiles import DRIVES
+from wearline.profiles import DRIVES, SMART_COLS
 from wearline.sources.writers import output_dir, write_table
 
 
@@ -101,6 +103,19 @@ def drive_sequence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("gaps", (F.datediff("last_date", "first_date") + 1 - F.col("days")).cast("long")))
 
 
+def drive_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drive its longest silence, and the most days that one trend window spans because of such silences."""
+    return longest_gaps(_rows(spark, data_dir), DRIVES.window)
+
+
+def drive_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A SMART record for every drive and day: gaps take the last observed value, leading gaps the training mean."""
+    panel, smart = drive_panel(spark, data_dir), list(SMART_COLS)
+    train = panel.where(F.col("split") == "train")
+    means = train.agg(*[F.avg(nan_to_null(c)).alias(c) for c in smart]).first().asDict()
+    return fill_missing_days(panel, smart, means)
+
+
 def auto_rolling_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _rows(spark, data_dir)
     picked = auto_rolling_columns(rows, KEYS_AND_OUTCOMES)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wearline.jobs import drives as D
 from wearline.jobs import trucks as T
+from wearline.learn.decisions import add_decisions
 from wearline.learn.pipeline import (
     FEATURES, CostEvaluator, PreprocessConfig, add_balanced_weight, balanced_weights, generic_pipeline, preprocess_stages,
     random_forest, with_label_double,
@@ -208,6 +209,24 @@ def truck_model_validation_report(spark: SparkSession, data_dir: str) -> DataFra
                     "macro_f1", "total_cost")
 
 
+def truck_cost_aware_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of lowest expected cost for each validation and test truck, by the saved main-flow model.
+
+    Beside the scores it writes what this choice and the likeliest class cost on the validation trucks, and the test
+    trucks' predictions.  Fits a model only if none is saved.
+    """
+    model = _saved_model(spark, "truck_main", data_dir) or _truck_main_model(spark, data_dir)
+    base = output_dir(spark, "truck_cost_aware_scoring")
+    decided = add_decisions(model.transform(T.scoring_table(spark, data_dir)), TRUCKS.cost_matrix)
+    scores = write_table(decided.select(F.col(ASSET).alias("id"), "split", "probabilities", "likeliest", F.col("cheapest").alias("label"),
+                                        "expected_cost", F.col("label").cast("int").alias(TRUE)), os.path.join(base, "scores"))
+    rules = F.inline(F.array(*[F.struct(F.lit(c).alias("run"), F.col(c).alias(PRED)) for c in ("label", "likeliest")]))
+    pairs = scores.where(F.col(TRUE).isNotNull()).select("id", TRUE, rules)
+    write_table(run_summary(pairs, TRUCKS.cost_matrix), os.path.join(base, "validation_costs"))
+    write_predictions(scores.where("split = 'test'"), os.path.join(base, "predictions"))
+    return scores.drop(TRUE)
+
+
 NOTEBOOK_EXCLUDE = ("split", "vehicle_id", "time_step", "in_study_repair", "length_of_study_time_step",
                     "rul", "label")
 

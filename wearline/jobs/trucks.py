@@ -16,8 +16,9 @@ from wearline.operators.ordering import head_rows, sort_panel
 from wearline.operators.outcomes import add_censored_life, add_life_class
 from wearline.operators.panel import build_panel, canonical_rows, keep_greatest, value_order
 from wearline.operators.quality import column_roles, empty_columns_frame, sequence_lengths, table_profile
-from wearline.operators.rolling import add_trends
+from wearline.operators.rolling import add_slopes, add_trends
 from wearline.operators.snapshot import last_readout
+from wearline.operators.survival import product_limit
 from wearline.plans.trucks import (
     HIST_COM, truck_snapshot_splits, truck_training_table, truck_trend_scoring_table,
 )
@@ -84,6 +85,23 @@ def truck_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select(ASSET, TIME, *[c for c in cols if c in rows.columns])
 
 
+def truck_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each trend sensor rises per unit of operating time, over the last five readouts."""
+    rows = _rows(spark, data_dir)
+    return add_slopes(rows, [c for c in TRUCKS.trend_cols if c in rows.columns], TRUCKS.window, order_cols=value_order(rows, TRUCKS))
+
+
+def truck_survival_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trucks still unrepaired over operating time, for every category of every specification."""
+    studies = load(spark, data_dir, "truck_tte").select(
+        F.col("vehicle_id").alias(ASSET), "length_of_study_time_step", (F.col("in_study_repair") == 1).alias("repaired")).distinct()
+    trucks = join_specifications(studies, load(spark, data_dir, "truck_specs"), TRUCKS.spec_cols)
+    specs = F.inline(F.array(*[F.struct(F.lit(c).alias("spec"), F.col(c).alias("category")) for c in TRUCKS.spec_cols]))
+    found = product_limit(trucks.select("length_of_study_time_step", "repaired", specs), ["spec", "category"],
+                          time="length_of_study_time_step", event="repaired")
+    return found.withColumnRenamed("events", "repairs")
+
+
 def _panel_keys(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     """Keys of the panel, and columns that all rows of a key share; repeats fall away before the shuffle."""
     return _rows(spark, data_dir).select(ASSET, TIME, *more).distinct()

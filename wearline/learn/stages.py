@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.cleaning import nan_to_null
-from wearline.operators.quantiles import exact_quantiles, filled_quantiles
+from wearline.operators.quantiles import exact_quantiles, filled_quantiles, quantiles_after_fill
 
 
 class _HasStats(Params):
@@ -178,3 +178,27 @@ class MedianFillAndScale(Estimator, HasInputCols, DefaultParamsReadable, Default
         return PipelineModel([
             MedianImputerModel(inputCols=kept, stats=[found[c][0] for c in kept]),
             CenteredRobustScalerModel(inputCols=kept, stats=[x for c in kept for x in _scaling(*found[c][1])])])
+
+
+class FillAndScale(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Fill with the median, mean or most frequent value, then scale by the distance between two percentiles."""
+
+    strategy = Param(Params._dummy(), "strategy", "median, mean or most_frequent", typeConverter=TypeConverters.toString)
+    quantileRange = Param(Params._dummy(), "quantileRange", "lower and upper percentile of the scale", typeConverter=TypeConverters.toListFloat)
+    scale = Param(Params._dummy(), "scale", "whether to scale after filling", typeConverter=TypeConverters.toBoolean)
+
+    @keyword_only
+    def __init__(self, *, inputCols: list[str] | None = None, strategy: str = "median", quantileRange: list[float] | None = None,
+                 scale: bool = True) -> None:
+        super().__init__()
+        self._setDefault(quantileRange=[25.0, 75.0])
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        strategy, (low, high) = self.getOrDefault("strategy"), self.getOrDefault("quantileRange")
+        found = quantiles_after_fill(dataset, self.getInputCols(), [strategy], [low / 100, 0.5, high / 100])
+        kept = [c for c in self.getInputCols() if (strategy, c) in found]
+        stages = [MedianImputerModel(inputCols=kept, stats=[found[strategy, c][0] for c in kept])]
+        if self.getOrDefault("scale"):
+            stages.append(CenteredRobustScalerModel(inputCols=kept, stats=[x for c in kept for x in _scaling(*found[strategy, c][1])]))
+        return PipelineModel(stages)

@@ -178,3 +178,54 @@ def filled_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         ends = lambda q: (median if (r := unfilled(n, rows, end)) is None else at[c, r] for end in _ends(rows, q))
         out[c] = median, [_between(*ends(q), rows, q) for q in probs]
     return out
+
+
+#: What may fill the gaps of a numeric column.
+FILLS = ("median", "mean", "most_frequent")
+
+
+def _fill_values(values: DataFrame, counts: dict[str, tuple[int, int]], strategy: str, window_rows: int) -> dict[str, float]:
+    """The value that fills each column's gaps; of equally frequent values the smallest."""
+    present = values.where("v is not null")
+    if strategy == "median":
+        at = _order_statistics(values, {c: n for c, (n, _) in counts.items()}, {c: set(_ends(n, 0.5)) for c, (n, _) in counts.items()}, window_rows)
+        return {c: _between(*(at[c, r] for r in _ends(n, 0.5)), n, 0.5) for c, (n, _) in counts.items()}
+    if strategy == "mean":
+        found = present.groupBy("column_name").agg(F.avg("v"))
+    else:
+        repeats = present.groupBy("column_name", "v").agg(F.count("*").alias("k"))
+        found = repeats.groupBy("column_name").agg(F.min_by("v", F.struct(-F.col("k"), "v")))
+    return dict(tuple(r) for r in found.collect())
+
+
+def quantiles_after_fill(df: DataFrame, cols: Sequence[str], strategies: Sequence[str], probs: Sequence[float], *,
+                         window_rows: int = WINDOW_ROWS) -> dict[tuple[str, str], tuple[float, list[float]]]:
+    """Per (strategy, column with a value): the fill value, and the column's quantiles once every gap holds it.
+
+    Filling puts copies of one value behind all smaller ones.  So with the number of those, every rank of the filled
+    column is a rank of the unfilled one, and one search serves all strategies.
+    """
+    if not cols:
+        return {}
+    values = _values(df, cols)
+    counts = _counts(values)
+    fills = {(s, c): float(v) for s in strategies for c, v in _fill_values(values, counts, s, window_rows).items()}
+    if not fills:
+        return {}
+    given = df.sparkSession.createDataFrame([(s, c, v) for (s, c), v in fills.items()], "strategy string, column_name string, fill double")
+    smaller = values.join(F.broadcast(given), "column_name").groupBy("strategy", "column_name").agg(F.count_if(F.col("v") < F.col("fill")))
+    below = {(r[0], r[1]): r[2] for r in smaller.collect()}
+
+    def unfilled(key: tuple[str, str], rank: int) -> int | None:
+        """The rank before filling, None for a filled row."""
+        n, rows = counts[key[1]]
+        return rank if rank < below[key] else None if rank < below[key] + rows - n else rank - rows + n
+
+    ends = {key: [end for q in probs for end in _ends(counts[key[1]][1], q)] for key in fills}
+    ranks = {c: {r for key in fills if key[1] == c for end in ends[key] if (r := unfilled(key, end)) is not None} for c in counts}
+    at = _order_statistics(values, {c: n for c, (n, _) in counts.items()}, ranks, window_rows)
+    out = {}
+    for key, fill in fills.items():
+        found = [fill if (r := unfilled(key, end)) is None else at[key[1], r] for end in ends[key]]
+        out[key] = fill, [_between(low, high, counts[key[1]][1], q) for q, low, high in zip(probs, found[::2], found[1::2])]
+    return out

@@ -199,6 +199,22 @@ def add_trends(rows: DataFrame, stats_cols: Sequence[str], diff_cols: Sequence[s
             .drop(BUCKET, HALO, "_nb"))
 
 
+def add_slopes(rows: DataFrame, columns: Sequence[str], window: int = 5, *, order_cols: Sequence[str] | None = None,
+               max_group_rows: int | None = None) -> DataFrame:
+    """Asset, time and `<column>_slope`: how fast each column rises per unit of time over the last ``window`` rows.
+
+    The slope is that of the least-squares line through the frame's finite values, so uneven gaps between readouts
+    count for what they are; it is NULL with fewer than two values.  Rows and repeats are treated as in ``add_trends``.
+    """
+    hist = bucketed_history(rows, window, order_cols=order_cols, max_group_rows=max_group_rows)
+    part = [ASSET, BUCKET]
+    if order_cols is not None:
+        hist = _drop_repeats(hist, part, order_cols)
+    frame = Window.partitionBy(*part).orderBy(_time_order()).rowsBetween(1 - window, 0)
+    slopes = {f"{c}_slope": F.regr_slope(finite_or_null(c), F.col(TIME).cast("double")).over(frame) for c in columns}
+    return hist.withColumns(slopes).where(~F.col(HALO)).select(ASSET, TIME, *slopes)
+
+
 def latest_with_trends(rows: DataFrame, stats_cols: Sequence[str], diff_cols: Sequence[str] | None = None,
                        window: int = 5, *, order_cols: Sequence[str] | None = None) -> DataFrame:
     """Each asset's latest row with the trend features of the full history.
