@@ -15,6 +15,8 @@ import os
 import sys
 import unicodedata
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, lru_cache
 
 import duckdb
@@ -22,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,6 +145,13 @@ class Codec:
         db.unregister("given")
         return db
 
+    def close(self) -> None:
+        """Give back what the databases and remembered pieces hold."""
+        for name in ("merging", "spelling"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).close()
+        self.seen.clear()
+
     @cached_property
     def long(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("long pieces", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
@@ -226,37 +236,41 @@ class Codec:
         return pa.array(out, pa.binary())
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(ranks) -> Codec:
-    """The codec of a broadcast rank table, made once in each Python process."""
-    if ranks.value["key"] not in _codecs:
-        _codecs[ranks.value["key"]] = Codec(ranks.value["ranks"])
-    return _codecs[ranks.value["key"]]
+@contextmanager
+def _codec(ranks: Broadcast) -> Iterator[Codec]:
+    """A codec for one partition.  Python processes outlive their tasks, so its tables must not."""
+    codec = Codec(ranks.value)
+    try:
+        yield codec
+    finally:
+        codec.close()
+        pa.default_memory_pool().release_unused()
 
 
 class ByteBPE:
     """Column functions of one rank file.  Null texts encode as empty ones, null id lists decode as empty ones."""
 
     def __init__(self, spark: SparkSession, path: str):
-        ranks = read_ranks(path)  # about one MB
-        self.ranks = spark.sparkContext.broadcast({"key": hash(tuple(ranks)), "ranks": ranks})
+        self.ranks = spark.sparkContext.broadcast(read_ranks(path))  # about one MB
 
     def encode(self, text: Column | str) -> Column:
         ranks = self.ranks
 
         @F.arrow_udf("array<int>")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            return _codec(ranks).encode(texts)
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with _codec(ranks) as codec:
+                for texts in batches:
+                    yield codec.encode(texts)
         return encode_texts(text)
 
     def decode(self, ids: Column | str) -> Column:
         ranks = self.ranks
 
         @F.arrow_udf("binary")
-        def decode_ids(rows: pa.Array) -> pa.Array:
-            return _codec(ranks).decode(rows)
+        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with _codec(ranks) as codec:
+                for rows in batches:
+                    yield codec.decode(rows)
         return decode_ids(F.coalesce(ids, F.array().cast("array<int>")))
 
     def round_trip(self, text: Column | str) -> Column:
@@ -264,9 +278,11 @@ class ByteBPE:
         ranks = self.ranks
 
         @F.arrow_udf("ids array<int>, decoded binary")
-        def encode_and_decode(texts: pa.Array) -> pa.Array:
-            ids = _codec(ranks).encode(texts)
-            return pa.StructArray.from_arrays([ids, _codec(ranks).decode(ids)], ["ids", "decoded"])
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with _codec(ranks) as codec:
+                for texts in batches:
+                    ids = codec.encode(texts)
+                    yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
         return encode_and_decode(text)
 
 
