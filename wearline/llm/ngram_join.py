@@ -3,16 +3,15 @@
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
 2.  The similarity bounds how many shingles of a row need a look (see `shingles`).  Rows that have too few of these
     in common with others are done; what the rarest ones connect is a block.
-3.  Each block is cut into tiles of rows, and pairs of tiles are multiplied as document-by-shingle matrices.
-    Pairs whose sizes, or whose overlap counts, lie below the bound that the similarity sets are dropped.  A
-    tile pair gives the links per row and a spanning forest, never all pairs.
-4.  The forests join into components.
+3.  Each block is cut into tiles of rows, and pairs of tiles are multiplied as sparse document-by-shingle matrices.
+    Pairs whose overlap counts lie below the bound that their sizes set are dropped.  A tile pair gives the links
+    per row and a spanning forest, never all pairs.
+4.  This is done first for the leading shingles alone, which rules most rows out, and then for the whole sets of the
+    rest.  The forests join into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,8 +23,10 @@ from wearline.llm.shingles import COMMON, Similarity, leading, shingle_sets
 from wearline.llm.storage import stored
 from wearline.llm.words import mix, word_tables
 
-TILE_ROWS = 1024
-STRIP_ROWS = 256
+#: Most rows, and shingles, of a tile; rows multiplied at once.
+TILE_ROWS, TILE_SHINGLES, STRIP_ROWS = 1024, 1 << 20, 256
+#: A shingle's column counts as dense if it adds to more than one pair of rows in so many.
+DENSE_SHARE = 256
 
 
 def _ragged(parts: list[np.ndarray]) -> pa.Array:
@@ -56,77 +57,83 @@ def _shingles(width: int):
     return shingles
 
 
-def _incidence(sets: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
-    """Dense 0/1 rows of the sets over some shingles."""
-    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    values = np.concatenate(sets)
-    at = np.minimum(np.searchsorted(columns, values), max(len(columns) - 1, 0))
-    there = columns[at] == values if len(columns) else np.zeros(len(values), bool)
-    out = np.zeros((len(sets), len(columns)), np.float32)
-    out[rows[there], at[there]] = 1
-    return out
-
-
-def strip_links(sets: list[np.ndarray], others: list[np.ndarray], similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of linked pairs between two strips of sets: the product of their incidence matrices against its bound."""
-    shared = np.intersect1d(np.unique(np.concatenate(sets)), np.unique(np.concatenate(others)), assume_unique=True)
-    common = np.zeros((len(sets), len(others)), np.int64)
-    for first in range(0, len(shared), 16384):  # blocks of columns keep the dense strips small
-        part = shared[first : first + 16384]
-        common += (_incidence(sets, part) @ _incidence(others, part).T).astype(np.int64)
-    sizes = np.add.outer([len(x) for x in sets], [len(x) for x in others])
-    return np.nonzero(similarity.links(common, sizes))
-
-
-class _Forest:
-    """Union-find over row numbers that remembers the links that joined two trees."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-        self.edges: list[tuple[int, int]] = []
-
-    def root(self, x: int) -> int:
-        while self.parent[x] != x:
-            self.parent[x] = self.parent[self.parent[x]]
-            x = self.parent[x]
-        return x
-
-    def add(self, a: int, b: int) -> None:
-        p, q = self.root(a), self.root(b)
-        if p != q:
-            self.parent[max(p, q)] = min(p, q)
-            self.edges.append((a, b))
-
-
-def tile_links(rows: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
-    """Multiply one pair of tiles (columns tile, first, second, id, copies, shingles): links per row, and a forest of them."""
-    rows = rows.assign(n=[len(x) for x in rows["shingles"]]).sort_values(["n", "id"])
-    rows = rows.drop_duplicates("id").reset_index(drop=True)
-    rows["shingles"] = [np.asarray(x, np.int64).view(np.uint64) for x in rows["shingles"]]
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right: a product of sparse matrices.
+
+    A shingle adds one to every pair of rows that hold it.  The few that very many rows hold would add to nearly all
+    pairs, so their columns are multiplied as dense ones.
+    """
+    sizes = [np.array([len(x) for x in sets], np.int64) for sets in (left, right)]
+    columns, column = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+    column = [column[: len(rows[0])], column[len(rows[0]) :]]
+    counts = [np.bincount(c, minlength=len(columns)) for c in column]
+    common = np.zeros((len(left), len(right)), np.int64)
+    frequent = np.flatnonzero(counts[0] * counts[1] * DENSE_SHARE > common.size)
+    for first in range(0, len(frequent), 4096):
+        place = np.full(len(columns), -1)
+        part = frequent[first : first + 4096]
+        place[part] = np.arange(len(part))
+        dense = [np.zeros((len(n), len(part)), np.float32) for n in sizes]
+        for matrix, r, c in zip(dense, rows, column):
+            there = place[c] >= 0
+            matrix[r[there], place[c[there]]] = 1
+        common += (dense[0] @ dense[1].T).astype(np.int64)
+    counts[1][frequent] = 0
+    order = np.argsort(column[1], kind="stable")
+    order = order[counts[1][column[1][order]] > 0]
+    start = np.cumsum(counts[1]) - counts[1]
+    n = counts[1][column[0]]
+    partner = order[np.repeat(start[column[0]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+    pairs = np.repeat(rows[0], n) * len(right) + rows[1][partner]
+    return common + np.bincount(pairs, minlength=common.size).reshape(common.shape)
+
+
+def spanning_links(n: int, x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
+    """Links that hold together what all links (x, y) between n rows hold together, without a look at each of them."""
+    root, kept = np.arange(n), []
+    while len(x := x[differ := root[x] != root[y]]):
+        y = y[differ]
+        ways = np.unique(np.append(root[x], root[y]), return_index=True)[1] % len(x)  # one way out of every tree
+        for k in ways.tolist():
+            a, b = root[x[k]], root[y[k]]
+            if a != b:
+                kept.append((int(x[k]), int(y[k])))
+                root[root == max(a, b)] = min(a, b)
+    return kept
+
+
+def _strips(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[i : i + STRIP_ROWS] for i in range(0, len(rows), STRIP_ROWS)]
+
+
+def tile_links(rows: pd.DataFrame, similarity: Similarity, leading_only: bool) -> pd.DataFrame:
+    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row, and a forest of them.
+
+    With leading shingles only, the links are those that remain possible.
+    """
+    linked = similarity.may_link if leading_only else similarity.links
+    rows = rows.sort_values(["n", "id"]).drop_duplicates("id").reset_index(drop=True)
     same = bool((rows["first"] == rows["second"]).all())
     left = np.flatnonzero(rows["tile"] == rows["first"])
     right = left if same else np.flatnonzero(rows["tile"] == rows["second"])
-    sizes, copies, sets = rows["n"].to_numpy(), rows["copies"].to_numpy(), rows["shingles"]
-    links, forest = np.zeros(len(rows), np.int64), _Forest(len(rows))
-    for i in range(0, len(left), STRIP_ROWS):
-        a = left[i : i + STRIP_ROWS]
-        for j in range(i if same else 0, len(right), STRIP_ROWS):
-            b = right[j : j + STRIP_ROWS]
+    sizes, copies = rows["n"].to_numpy(), rows["copies"].to_numpy()
+    sets = [np.asarray(x, np.int64) for x in rows["shingles"]]
+    found = [(np.zeros(0, np.int64),) * 2]
+    for i, a in enumerate(_strips(left)):
+        for b in _strips(right)[i if same else 0 :]:
             if similarity.largest_partner(int(sizes[a[-1]])) < sizes[b[0]] or similarity.largest_partner(int(sizes[b[-1]])) < sizes[a[0]]:
                 continue
-            x, y = (z[k] for z, k in zip((a, b), strip_links(list(sets[a]), list(sets[b]), similarity)))
-            if same and i == j:
-                x, y = x[x < y], y[x < y]
-            np.add.at(links, x, copies[y])
-            np.add.at(links, y, copies[x])
-            for p, q in zip(x.tolist(), y.tolist()):
-                forest.add(p, q)
-    ids = rows["id"].to_numpy()
-    linked = np.flatnonzero(links)
-    return pd.concat([
-        pd.DataFrame({"a": ids[linked], "b": ids[linked], "links": links[linked]}),
-        pd.DataFrame([(ids[p], ids[q], 0) for p, q in forest.edges], columns=["a", "b", "links"]),
-    ]).astype("int64")
+            x, y = np.nonzero(linked(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
+            found.append((a[x], b[y]))
+    x, y = (np.concatenate(k) for k in zip(*found))
+    if same:
+        x, y = x[x < y], y[x < y]
+    links = np.bincount(x, copies[y], len(rows)) + np.bincount(y, copies[x], len(rows))
+    ids, found = rows["id"].to_numpy(), np.flatnonzero(links)
+    forest = np.array(spanning_links(len(rows), x, y), np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": np.append(ids[found], ids[forest[:, 0]]), "b": np.append(ids[found], ids[forest[:, 1]]),
+                         "links": np.append(links[found], np.zeros(len(forest)))}).astype("int64")
 
 
 def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str = "text", width: int = 3,
@@ -152,7 +159,11 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where("place >= least").select("id", "key"))
     meeting = rare.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
     blocks = stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
-    edges = stored(_block_links(texts, blocks, heads, width, similarity))
+    # most rows of a block only share a passage: the leading shingles, a tenth of all, tell which may link
+    leads = sets.select("id", "n", F.col("keys").alias("shingles"))
+    blocks = stored(components(stored(_block_links(leads, blocks, heads, similarity, True)).select("a", "b")))
+    whole = texts.join(blocks, texts["id"] == blocks["node"], "left_semi").select("id", _shingles(width)("words").alias("shingles"))
+    edges = stored(_block_links(whole.select("id", F.size("shingles").cast("long").alias("n"), "shingles"), blocks, heads, similarity, False))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))
     return members.join(grown, members["head"] == grown["node"], "left").join(links, members["head"] == links["a"], "left").select(
@@ -160,20 +171,21 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Links within blocks, as forests of edges (a, b) and links per row (a = b)."""
-    tiles = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
-    rows = blocks.join(tiles, "component").join(heads.select(F.col("head").alias("node"), "copies"), "node") \
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    rows = texts.join(rows, texts["id"] == rows["node"]) \
-        .select("component", "tiles", "tile", "id", "copies", _shingles(width)("words").alias("shingles"))
-    pairs = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id", "copies", "shingles")
+def _block_links(sets: DataFrame, blocks: DataFrame, heads: DataFrame, similarity: Similarity, leading_only: bool) -> DataFrame:
+    """Links within blocks, as forests of edges (a, b) and links per row (a = b); `sets` has id, n and shingles."""
+    rows = blocks.join(heads.select(F.col("head").alias("node"), "copies", F.col("n").alias("size")), "node")
+    tiles = rows.groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES)).cast("int").alias("tiles"))
+    rows = rows.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    pairs = sets.join(rows, sets["id"] == rows["node"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id", "n", "copies", "shingles")
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        return tile_links(group, similarity)
+        return tile_links(group, similarity, leading_only)
 
-    return pairs.groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
+    # the rows are few but their products take time, so tasks are not merged by size
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

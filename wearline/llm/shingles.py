@@ -24,9 +24,14 @@ class Similarity:
     part: int = 90
     whole: int = 100
 
-    def links(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Whether overlaps suffice, given the summed sizes of the two sets."""
-        return self.whole * common >= self.part * (sizes - common)
+    def links(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether overlaps suffice, given the sizes of the two sets."""
+        return self.whole * common >= self.part * (left + right - common)
+
+    def may_link(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the overlaps of leading shingles, and the sizes, leave a link possible."""
+        small, large = np.minimum(left, right), np.maximum(left, right)
+        return (common >= np.minimum(COMMON, -(-small * self.part // self.whole))) & (self.whole * small >= self.part * large)
 
     def largest_partner(self, size: int) -> int:
         return size * self.whole // self.part
