@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -64,6 +66,21 @@ def test_text_goes_on_after_elements_without_their_end_tag():
     assert main_text("<article><p>One <button>no</button>two <style>p{}") == "One two"
 
 
+def test_stray_quotes_in_tags_swallow_no_text():
+    # made-up page with markup as careless authors write it
+    page = """<article><p>One <img alt=Don't src=x> two</p><p>three isn't</p><p><a href="x"">four</a> <b title='a > b'>five</b></p>
+        <p title = "5 > 4">six "seven"</p></article>"""
+    assert main_text(page) == 'One two\nthree isn\'t\nfour five\nsix "seven"'
+
+
+def test_time_grows_in_line_with_unclosed_tags():
+    for piece in ("<a ", "<a x='", '<p y="', "<!x ", "</p "):
+        started = time.process_time()
+        main_text("<article><p>text</p>" + piece * 300_000)
+        assert time.process_time() - started < 5, piece
+    assert main_text("<article><p>text</p> more <!-- a comment without its end <p>") == "text\nmore"
+
+
 def test_links_in_an_article_are_text():
     page = "<article><h1><a href=/1>Head</a></h1><p>See <a href=/2>the long report</a>.<ul><li><a href=/3>Source</a></ul><nav><a href=/>Home</a></nav></article>"
     assert main_text(page) == "Head\nSee the long report.\nSource"

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>"'<]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>"'<]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
     r"""|</?[a-z!?][^>]*>""", re.S | re.I)
 #: Elements whose content is plain characters up to their end tag, or to the end of the page.
 _RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for tag in ("script", "style", "iframe", "textarea", "title")}
@@ -102,7 +102,8 @@ def blocks_of(page: str) -> list[Block]:
         if part:
             parts.append((html.unescape(part) if "&" in part else part, in_link))
 
-    while mark := _MARKUP.search(page, at):
+    last = page.rfind(">") + 1  # no tag ends after it, however many begin
+    while mark := _MARKUP.search(page, at, last):
         add(page[at : mark.start()])
         at = mark.end()
         tag, rest, inner = (mark["tag"] or "").lower(), mark["rest"] or "", open_tags[-1]
@@ -138,7 +139,7 @@ def blocks_of(page: str) -> list[Block]:
                     enter(now)
                 else:
                     leave(tag)
-    add(page[at:])
+    add(page[at:].partition("<!--")[0])
     parts.append(open_tags[-1])
 
     out: list[Block] = []
