@@ -1,13 +1,12 @@
 """N-gram Jaccard join: documents whose shingle sets overlap enough, by a blocked sparse matrix product.
 
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
-2.  The similarity bounds how many shingles of a row need a look (see `shingles`).  Rows that have too few of these
-    in common with others are done; what the rarest ones connect is a block.
+2.  The similarity bounds in how many shingles linked rows can differ, which gives each row a few keys such that
+    linked rows share one (see `shingles`).  What keys connect is a block.
 3.  Each block is cut into tiles of rows, and pairs of tiles are multiplied as sparse document-by-shingle matrices.
     Pairs whose overlap counts lie below the bound that their sizes set are dropped.  A tile pair gives the links
     per row and a spanning forest, never all pairs.
-4.  This is done first for the leading shingles alone, which rules most rows out, and then for the whole sets of the
-    rest.  The forests join into components.
+4.  The forests join into components.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.components import components
-from wearline.llm.shingles import COMMON, Similarity, leading, shingle_sets
+from wearline.llm.shingles import Similarity, meeting_keys, shingle_sets
 from wearline.llm.storage import stored
 from wearline.llm.words import mix, word_tables
 
@@ -44,7 +43,7 @@ def _set_columns(width: int, similarity: Similarity):
                 sizes.append(len(shingles))
                 high.append(np.bitwise_xor.reduce(mix(shingles, 5)))
                 low.append(np.add.reduce(mix(shingles, 6)))
-                keys.append(leading(shingles, similarity))
+                keys.append(meeting_keys(shingles, similarity))
         ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)]
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *ids, _ragged(keys)], ["n", "high", "low", "keys"])
     return columns
@@ -107,12 +106,8 @@ def _strips(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[i : i + STRIP_ROWS] for i in range(0, len(rows), STRIP_ROWS)]
 
 
-def tile_links(rows: pd.DataFrame, similarity: Similarity, leading_only: bool) -> pd.DataFrame:
-    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row, and a forest of them.
-
-    With leading shingles only, the links are those that remain possible.
-    """
-    linked = similarity.may_link if leading_only else similarity.links
+def tile_links(rows: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
+    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row, and a forest of them."""
     rows = rows.sort_values(["n", "id"]).drop_duplicates("id").reset_index(drop=True)
     same = bool((rows["first"] == rows["second"]).all())
     left = np.flatnonzero(rows["tile"] == rows["first"])
@@ -124,7 +119,7 @@ def tile_links(rows: pd.DataFrame, similarity: Similarity, leading_only: bool) -
         for b in _strips(right)[i if same else 0 :]:
             if similarity.largest_partner(int(sizes[a[-1]])) < sizes[b[0]] or similarity.largest_partner(int(sizes[b[-1]])) < sizes[a[0]]:
                 continue
-            x, y = np.nonzero(linked(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
+            x, y = np.nonzero(similarity.links(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
             found.append((a[x], b[y]))
     x, y = (np.concatenate(k) for k in zip(*found))
     if same:
@@ -151,19 +146,11 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     heads = stored(classes)
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
-    # shingles that several rows have; each row leaves out its most frequent ones
     keys = sets.where("size(keys) > 0").join(heads.select("high", "low", "n", F.col("head").alias("id")), ["high", "low", "n", "id"], "left_semi") \
-        .select("id", F.least(F.lit(COMMON), F.ceil(F.col("n") * similarity.part / similarity.whole)).alias("least"), F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    frequent_first = Window.partitionBy("id").orderBy(F.desc("rows"), "key")
-    rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where("place >= least").select("id", "key"))
-    meeting = rare.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
-    blocks = stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
-    # most rows of a block only share a passage: the leading shingles, a tenth of all, tell which may link
-    leads = sets.select("id", "n", F.col("keys").alias("shingles"))
-    blocks = stored(components(stored(_block_links(leads, blocks, heads, similarity, True)).select("a", "b")))
-    whole = texts.join(blocks, texts["id"] == blocks["node"], "left_semi").select("id", _shingles(width)("words").alias("shingles"))
-    edges = stored(_block_links(whole.select("id", F.size("shingles").cast("long").alias("n"), "shingles"), blocks, heads, similarity, False))
+        .select("id", F.explode("keys").alias("key")).repartition("key")
+    meeting = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
+    blocks = stored(components(keys.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
+    edges = stored(_block_links(texts, blocks, heads, width, similarity))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))
     return members.join(grown, members["head"] == grown["node"], "left").join(links, members["head"] == links["a"], "left").select(
@@ -171,20 +158,23 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _block_links(sets: DataFrame, blocks: DataFrame, heads: DataFrame, similarity: Similarity, leading_only: bool) -> DataFrame:
-    """Links within blocks, as forests of edges (a, b) and links per row (a = b); `sets` has id, n and shingles."""
-    rows = blocks.join(heads.select(F.col("head").alias("node"), "copies", F.col("n").alias("size")), "node")
+def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
+    """Links within blocks, as forests of edges (a, b) and links per row (a = b)."""
+    rows = blocks.join(heads.select(F.col("head").alias("node"), "copies", "n"), "node")
     tiles = rows.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("size") / TILE_SHINGLES)).cast("int").alias("tiles"))
-    rows = rows.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    pairs = sets.join(rows, sets["id"] == rows["node"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id", "n", "copies", "shingles")
+        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("tiles"))
+    rows = rows.drop("n").join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    rows = texts.join(rows, texts["id"] == rows["node"]) \
+        .select("component", "tiles", "tile", "id", "copies", _shingles(width)("words").alias("shingles"))
+    pairs = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id",
+        F.size("shingles").cast("long").alias("n"), "copies", "shingles")
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        return tile_links(group, similarity, leading_only)
+        return tile_links(group, similarity)
 
     # the rows are few but their products take time, so tasks are not merged by size
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pairs.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
 
 

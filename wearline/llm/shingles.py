@@ -1,9 +1,12 @@
-"""Word-shingle sets of texts, and the few shingles of each set by which its possible partners are found.
+"""Word-shingle sets of texts, and few keys of each set by which all its possible partners are found.
 
-Take two sets with |x & y| >= t |x | y|, so each has at least the share t of its shingles in common with the other.
-Sort the shingles of both by one order.  Then the first (1 - t) |x| + c of x and the first (1 - t) |y| + c of y have at
-least c shingles in common, whatever the order is: a hash serves, and the rest of each set need not be looked at.
-A set may further leave out the c - 1 most frequent of these and still meet each partner on one of them.
+Linked sets differ in a small share of their shingles.  So deal the shingles of a set to segments by their hash, a few
+more segments than two linked sets can differ in shingles: then one segment at least reads the same in both.  The hash
+of each segment's content is a key, and every two linked sets have a key in common.  A key stands for several shingles,
+so sets that only share a passage hardly ever meet.
+
+The number of segments depends on how large the sets are.  Sizes are cut into bands, and a set whose partners may lie
+in the next band has keys for both.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wearline.llm.words import WordTable
+from wearline.llm.words import WordTable, mix
 
-COMMON = 12
+#: Segments beyond the shingles in which sets can differ, so that some may be empty.
+SPARE = 3
 
 
 @dataclass(frozen=True)
@@ -28,11 +32,6 @@ class Similarity:
         """Whether overlaps suffice, given the sizes of the two sets."""
         return self.whole * common >= self.part * (left + right - common)
 
-    def may_link(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the overlaps of leading shingles, and the sizes, leave a link possible."""
-        small, large = np.minimum(left, right), np.maximum(left, right)
-        return (common >= np.minimum(COMMON, -(-small * self.part // self.whole))) & (self.whole * small >= self.part * large)
-
     def largest_partner(self, size: int) -> int:
         return size * self.whole // self.part
 
@@ -40,6 +39,16 @@ class Similarity:
         """Most shingles in which two linked sets of these summed sizes can differ."""
         return (self.whole - self.part) * sizes // (self.whole + self.part)
 
+    def bands(self, size: int) -> list[tuple[int, int]]:
+        """The bands of a set of this size and its partners: each band's largest size, and in how many shingles linked sets in it can differ."""
+        top = 0
+        while top < size:
+            top = self.largest_partner(self.largest_partner(self.largest_partner(top + 1)))
+        tops = [top]
+        if self.largest_partner(size) > top:
+            tops.append(self.largest_partner(self.largest_partner(self.largest_partner(top + 1))))
+        return [(top, self.differing(2 * top)) for top in tops]
+
 
 def shingle_sets(table: WordTable, width: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each row; fewer words than `width` are one shingle, none give none."""
@@ -52,14 +61,17 @@ def shingle_sets(table: WordTable, width: int) -> list[np.ndarray]:
     return out
 
 
-def least_common(size: int, similarity: Similarity) -> int:
-    """c for a set: COMMON, or all that a small set has in common with a partner."""
-    return min(COMMON, -(-size * similarity.part // similarity.whole))
-
-
-def leading(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """The first shingles of a sorted set, among which any linked set of other content has `least_common` too."""
-    size = len(shingles)
-    if similarity.differing(size + similarity.largest_partner(size)) < 1:
+def meeting_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Keys of a set: each linked set of other content has one of them too."""
+    if similarity.differing(len(shingles) + similarity.largest_partner(len(shingles))) < 1:
         return shingles[:0]  # links with equal sets only
-    return shingles[: size - -(-size * similarity.part // similarity.whole) + least_common(size, similarity)]
+    keys, content = [], mix(shingles, 8)
+    for top, differing in similarity.bands(len(shingles)):
+        segment = shingles % np.uint64(differing + SPARE)
+        order = np.argsort(segment)
+        found = segment[order]
+        start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        keys.append(mix(np.add.reduceat(content[order], start) ^ mix(found[start], 9), 2 * top))
+        if len(start) <= differing:  # too many empty segments: such sets meet on any shingle
+            keys.append(mix(shingles, 2 * top + 1))
+    return np.concatenate(keys)
