@@ -147,7 +147,7 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
     keys = sets.where("size(keys) > 0").join(heads.select("high", "low", "n", F.col("head").alias("id")), ["high", "low", "n", "id"], "left_semi") \
-        .select("id", F.explode("keys").alias("key")).repartition("key")
+        .select("id", F.explode("keys").alias("key")).where("id is not null and key is not null").repartition("key")  # one shuffle for both uses
     meeting = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
     blocks = stored(components(keys.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
     edges = stored(_block_links(texts, blocks, heads, width, similarity))
