@@ -17,8 +17,10 @@ import numpy as np
 
 from wearline.llm.words import WordTable, mix
 
-#: Segments beyond the shingles in which sets can differ, so that some may be empty.
-SPARE = 3
+
+def segments(differing: int) -> int:
+    """Segments of sets that can differ in so many shingles: an eighth more and three, as some are empty."""
+    return differing + differing // 8 + 3
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,11 @@ class Similarity:
 
     def bands(self, size: int) -> list[tuple[int, int]]:
         """The bands of a set of this size and its partners: each band's largest size, and in how many shingles linked sets in it can differ."""
+        following = lambda top: self.largest_partner(self.largest_partner(top + 1))
         top = 0
         while top < size:
-            top = self.largest_partner(self.largest_partner(self.largest_partner(top + 1)))
-        tops = [top]
-        if self.largest_partner(size) > top:
-            tops.append(self.largest_partner(self.largest_partner(self.largest_partner(top + 1))))
+            top = following(top)
+        tops = [top, following(top)] if self.largest_partner(size) > top else [top]
         return [(top, self.differing(2 * top)) for top in tops]
 
 
@@ -67,7 +68,7 @@ def meeting_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         return shingles[:0]  # links with equal sets only
     keys, content = [], mix(shingles, 8)
     for top, differing in similarity.bands(len(shingles)):
-        segment = shingles % np.uint64(differing + SPARE)
+        segment = shingles % np.uint64(segments(differing))
         order = np.argsort(segment)
         found = segment[order]
         start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
