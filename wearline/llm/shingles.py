@@ -17,6 +17,8 @@ import numpy as np
 
 from wearline.llm.words import WordTable, mix
 
+COMMON = 12
+
 
 def segments(differing: int) -> int:
     """Segments of sets that can differ in so many shingles: an eighth more and three, as some are empty."""
@@ -76,3 +78,13 @@ def meeting_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         if len(start) <= differing:  # too many empty segments: such sets meet on any shingle
             keys.append(mix(shingles, 2 * top + 1))
     return np.concatenate(keys)
+
+
+def leading(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The first shingles of a sorted set: linked sets have at least COMMON of these in common, or all that small sets share.
+
+    At most a share of a set differs from a partner's, so this many more than that share cannot all differ.
+    """
+    size = len(shingles)
+    shared = -(-size * similarity.part // similarity.whole)
+    return shingles[: size - shared + min(COMMON, shared)]
