@@ -1,9 +1,8 @@
 """N-gram Jaccard join: documents whose shingle sets overlap enough, by a blocked sparse matrix product.
 
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
-2.  The similarity bounds in how many shingles linked rows can differ, which gives each row a few keys such that
-    linked rows share one (see `shingles`).  What keys connect is a block; blocks held together by a frequent passage
-    alone are parted once more.
+2.  The similarity bounds in how many shingles linked rows can differ, so the first shingles of each row, by hash,
+    hold several of its partner's (see `shingles`).  Rows meet on the rarest of these.  What they connect is a block.
 3.  Each block is cut into tiles of rows, and pairs of tiles are multiplied as sparse document-by-shingle matrices.
     Pairs whose overlap counts lie below the bound that their sizes set are dropped.  A tile pair gives the links
     per row and a spanning forest, never all pairs.
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.components import components
-from wearline.llm.shingles import COMMON, Similarity, leading, meeting_keys, shingle_sets
+from wearline.llm.shingles import SPARE, Similarity, leading, shingle_sets
 from wearline.llm.storage import stored
 from wearline.llm.words import mix, word_tables
 
@@ -44,7 +43,7 @@ def _set_columns(width: int, similarity: Similarity):
                 sizes.append(len(shingles))
                 high.append(np.bitwise_xor.reduce(mix(shingles, 5)))
                 low.append(np.add.reduce(mix(shingles, 6)))
-                keys.append(meeting_keys(shingles, similarity))
+                keys.append(leading(shingles, similarity))
         ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)]
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *ids, _ragged(keys)], ["n", "high", "low", "keys"])
     return columns
@@ -57,13 +56,6 @@ def _shingles(width: int):
     return shingles
 
 
-def _leading(width: int, similarity: Similarity):
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return _ragged([leading(x, similarity) for _, table in word_tables(texts, lower=True) for x in shingle_sets(table, width)])
-    return shingles
-
-
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many shingles each set on the left has in common with each on the right: a product of sparse matrices.
 
@@ -154,9 +146,7 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     heads = stored(classes)
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
-    keys = sets.where("size(keys) > 0").join(heads.select("high", "low", "n", F.col("head").alias("id")), ["high", "low", "n", "id"], "left_semi") \
-        .select("id", F.explode("keys").alias("key")).where("id is not null and key is not null").repartition("key")  # one shuffle for both uses
-    blocks = _rare_blocks(texts, _connected(keys), heads, width, similarity)
+    blocks = _meeting_blocks(sets, heads, similarity)
     edges = stored(_block_links(texts, blocks, heads, width, similarity))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))
@@ -165,26 +155,23 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _connected(keys: DataFrame) -> DataFrame:
-    """Rows that keys (columns id, key) connect: node and component."""
-    meeting = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
-    return stored(components(keys.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
-
-
-def _rare_blocks(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Blocks parted where rows share a frequent passage only.
+def _meeting_blocks(sets: DataFrame, heads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows that may be linked, as blocks: node and component.
 
-    Linked rows have several leading shingles in common.  So each row may leave out all but one of these, the most
-    frequent in its block, and still meets its partners on one of the rest.
+    Linked rows have SPARE leading shingles in common at least.  So each row may leave out all but one of that many,
+    those that most rows hold, and still meets its partners on one of the rest.  Rows that share a frequent passage
+    alone do not meet.
     """
-    rows = blocks.join(heads.select(F.col("head").alias("node"), "n"), "node")
-    found = texts.join(rows, texts["id"] == rows["node"]).select(
-        "id", F.hash("words").alias("version"), "component", F.least(F.lit(COMMON), F.ceil(F.col("n") * similarity.part / similarity.whole)).alias("least"),
-        F.explode(_leading(width, similarity)("words")).alias("shingle"))
-    keys = stored(found.select("id", "version", "least", F.xxhash64("component", "shingle").alias("key")))
+    row = ["n", "high", "low"]
+    single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct(row)).alias("s")).select("id", "s.*")
+    keys = sets.where("size(keys) > 0").join(single, ["id", *row], "left_semi") \
+        .select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key")).where("id is not null").repartition("key")  # one shuffle for both uses
     shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
-    frequent_first = Window.partitionBy("id", "version").orderBy(F.desc("rows"), "key")
-    return _connected(stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where("place >= least").select("id", "key")))
+    frequent_first = Window.partitionBy("id").orderBy(F.desc("rows"), "key")
+    surely_common = F.least(F.lit(SPARE), F.ceil(F.col("n") * similarity.part / similarity.whole))
+    rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") >= surely_common).select("id", "key"))
+    meeting = rare.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
+    return stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
 
 
 def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:

@@ -1,12 +1,7 @@
-"""Word-shingle sets of texts, and few keys of each set by which all its possible partners are found.
+"""Word-shingle sets of texts, and few shingles of each set by which all its possible partners are found.
 
-Linked sets differ in a small share of their shingles.  So deal the shingles of a set to segments by their hash, a few
-more segments than two linked sets can differ in shingles: then one segment at least reads the same in both.  The hash
-of each segment's content is a key, and every two linked sets have a key in common.  A key stands for several shingles,
-so sets that only share a passage hardly ever meet.
-
-The number of segments depends on how large the sets are.  Sizes are cut into bands, and a set whose partners may lie
-in the next band has keys for both.
+Linked sets differ in a small share of their shingles.  Sorted by hash, the first shingles of either set, a few more than
+that share, therefore have some in common.
 """
 
 from __future__ import annotations
@@ -15,14 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wearline.llm.words import WordTable, mix
-
-COMMON = 12
-
+from wearline.llm.words import WordTable
 
-def segments(differing: int) -> int:
-    """Segments of sets that can differ in so many shingles: an eighth more and three, as some are empty."""
-    return differing + differing // 8 + 3
+#: Leading shingles that linked sets surely share.  More of them keep apart rows that share longer passages only.
+SPARE = 32
 
 
 @dataclass(frozen=True)
@@ -43,15 +34,6 @@ class Similarity:
         """Most shingles in which two linked sets of these summed sizes can differ."""
         return (self.whole - self.part) * sizes // (self.whole + self.part)
 
-    def bands(self, size: int) -> list[tuple[int, int]]:
-        """The bands of a set of this size and its partners: each band's largest size, and in how many shingles linked sets in it can differ."""
-        following = lambda top: self.largest_partner(self.largest_partner(top + 1))
-        top = 0
-        while top < size:
-            top = following(top)
-        tops = [top, following(top)] if self.largest_partner(size) > top else [top]
-        return [(top, self.differing(2 * top)) for top in tops]
-
 
 def shingle_sets(table: WordTable, width: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each row; fewer words than `width` are one shingle, none give none."""
@@ -64,27 +46,14 @@ def shingle_sets(table: WordTable, width: int) -> list[np.ndarray]:
     return out
 
 
-def meeting_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of a set: each linked set of other content has one of them too."""
-    if similarity.differing(len(shingles) + similarity.largest_partner(len(shingles))) < 1:
-        return shingles[:0]  # links with equal sets only
-    keys, content = [], mix(shingles, 8)
-    for top, differing in similarity.bands(len(shingles)):
-        segment = shingles % np.uint64(segments(differing))
-        order = np.argsort(segment)
-        found = segment[order]
-        start = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-        keys.append(mix(np.add.reduceat(content[order], start) ^ mix(found[start], 9), 2 * top))
-        if len(start) <= differing:  # too many empty segments: such sets meet on any shingle
-            keys.append(mix(shingles, 2 * top + 1))
-    return np.concatenate(keys)
-
-
 def leading(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """The first shingles of a sorted set: linked sets have at least COMMON of these in common, or all that small sets share.
+    """The first shingles of a sorted set: linked sets have SPARE of these in common at least, or all that small sets share.
 
-    At most a share of a set differs from a partner's, so this many more than that share cannot all differ.
+    At most a share of a set differs from a partner's, so of that share and SPARE more, SPARE cannot differ.
+    Sets that are linked with equal sets only have none.
     """
     size = len(shingles)
+    if similarity.differing(size + similarity.largest_partner(size)) < 1:
+        return shingles[:0]
     shared = -(-size * similarity.part // similarity.whole)
-    return shingles[: size - shared + min(COMMON, shared)]
+    return shingles[: size - shared + min(SPARE, shared)]
