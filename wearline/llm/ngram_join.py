@@ -43,7 +43,7 @@ def _set_columns(width: int, similarity: Similarity):
                 sizes.append(len(shingles))
                 high.append(np.bitwise_xor.reduce(mix(shingles, 5)))
                 low.append(np.add.reduce(mix(shingles, 6)))
-                keys.append(leading(shingles, similarity))
+                keys.append(leading(shingles, similarity).copy())  # a view would hold the whole set
         ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)]
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *ids, _ragged(keys)], ["n", "high", "low", "keys"])
     return columns
