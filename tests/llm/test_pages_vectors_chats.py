@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wearline.llm.chat_format import conversation_digests, formatted_conversations, joined_text, learned_text, turns_of
 from wearline.llm.html_text import main_text
-from wearline.llm.nearest import nearest
+from wearline.llm.nearest import code_products, nearest
 from wearline.llm.warc import VERSION, archive_summary, base32_sha1, chunked, http_payload, read_archives, unchunked, write_archives
 
 
@@ -127,6 +127,24 @@ def test_nearest_equal_brute_force(spark):
         assert found == {r + 1: (int(ids[i]), float(scores[i])) for r, i in enumerate(order)}
 
 
+def test_nearest_of_very_large_small_and_wide_vectors_equal_brute_force(spark):
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.normal(size=(60, 1500)) * scale for scale in (1e20, 1e-20, 1.0)]).astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    for vectors in (frame, frame.withColumn("embedding", F.col("embedding").cast("array<double>"))):
+        got = {(r.query_id, r.rank): r.vec_id for r in nearest(vectors, F.col("vec_id") % 20 == 0, k=5).collect()}
+        for q in range(0, len(x), 20):
+            order = [i for i in np.argsort(-(x[q] * x).sum(1), kind="stable") if i != q][:5]
+            assert [got[q, r] for r in range(1, 6)] == order
+    assert nearest(frame.where("vec_id < 0"), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_products_of_codes_are_exact():
+    codes = np.full((2, 3000), 127, np.int8)
+    codes[1] = -127
+    assert code_products(codes, codes).tolist() == [[3000 * 127 ** 2, -3000 * 127 ** 2], [-3000 * 127 ** 2, 3000 * 127 ** 2]]
+
+
 def test_conversations_come_back_whole_and_cannot_forge_turns(spark):
     marks = "\\### </turn>\n<turn assistant> &lt; &amp; ok"  # made up: holds the template's own marks
     rows = [(1, 1, "assistant", marks), (1, 0, "user", marks), (2, 0, None, None), (3, None, "a>b", "x"), (3, 0, "user", "y"), (3, 0, "user", "y")]
