@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wearline.llm.chat_format import conversation_digests, formatted_conversations, joined_text, learned_text, turns_of
 from wearline.llm.html_text import main_text
 from wearline.llm.nearest import code_products, nearest
-from wearline.llm.warc import VERSION, archive_summary, base32_sha1, chunked, http_payload, read_archives, unchunked, write_archives
+from wearline.llm.warc import VERSION, archive_summary, archived_pages, base32_sha1, chunked, http_payload, read_archives, unchunked, write_archives
 
 
 def test_archives_give_back_every_payload(spark, tmp_path):
@@ -23,13 +23,30 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     records = read_archives(spark, path)
     assert records.where("not whole").count() == 0
     payloads = {r.record: bytes(r.payload).decode() for r in records.where("type = 'response'").collect()}
-    assert payloads == {f"urn:page:{i}": t or "" for i, _, t in pages if i not in (4, 5)}
+    assert payloads == {f"urn:page:{i}:{base32_sha1((t or '').encode())}": t or "" for i, _, t in pages if i not in (4, 5)}
     got = {r.page_id: tuple(r)[1:] for r in archive_summary(records).collect()}
     text = {i: (t or "").encode() for i, _, t in pages}
     first = {4: 3, 5: 1}
     assert got == {i: (len(b), base32_sha1(b), "revisit" if i in first else "response", first.get(i)) for i, b in text.items()}
 
 
+def test_pages_of_one_id_keep_their_payloads_apart(spark, tmp_path):
+    texts = ["a" * 300, "b" * 300, "b" * 300, "c"]
+    path = str(tmp_path / "archives")
+    write_archives(spark.createDataFrame([(1, "u", t) for t in texts], "page_id long, url string, html string"), path, segment_bytes=100)
+    records = read_archives(spark, path)
+    assert {bytes(r.payload).decode() for r in records.where("whole").collect()} == set(texts)
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in archive_summary(records).collect()) == [(1, 1, "response"), (1, 300, "response"), (1, 300, "response")]
+
+
+def test_archived_tables_come_back_from_continued_records(spark, tmp_path):
+    pages = [(i, f"http://x/{i}", "<p>line</p>\n" * (i % 7) * 400) for i in range(40)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: tuple(r)[1:] for r in archived_pages(spark, str(tmp_path)).collect()}
+    assert max(len(t) for _, _, t in pages) > 3 << 13
+    assert got == {i: (len(t), base32_sha1(t.encode()), "revisit" if i > 6 else "response", i % 7 if i > 6 else None) for i, _, t in pages}
+
+
 def test_chunks_join_again():
     for payload in (b"", b"x", VERSION * 3, bytes(range(256)) * 9):
         assert unchunked(chunked(payload, 100)) == payload and VERSION not in chunked(payload, 100)

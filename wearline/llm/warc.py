@@ -61,13 +61,17 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def page_records(page: str, url: str | None, payload: bytes, first: str, date: str, segment_bytes: int) -> list[bytes]:
-    """The records of one page: a revisit if another page, `first`, has the same payload; else a response and its continuations."""
-    name = f"<{_ID}{page}>"
+    """The records of one page: a revisit if another page, `first`, has the same payload; else a response and its continuations.
+
+    Ids name the page and its payload, so that pages of one number and different payloads stay apart.
+    """
+    digest = base32_sha1(payload)
+    name = f"<{_ID}{page}:{digest}>"
     fields = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": re.sub(r"\s+", "%20", url or ""),
-              "WARC-Payload-Digest": f"sha1:{base32_sha1(payload)}", "Content-Type": "application/http;msgtype=response"}
+              "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http;msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if page != first:
-        return [_record(fields | {"WARC-Type": "revisit", "WARC-Refers-To": f"<{_ID}{first}>",
+        return [_record(fields | {"WARC-Type": "revisit", "WARC-Refers-To": f"<{_ID}{first}:{digest}>",
                                   "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, head + b"\r\n")]
     block = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[i : i + segment_bytes] for i in range(0, len(block), segment_bytes)]
@@ -75,7 +79,7 @@ def page_records(page: str, url: str | None, payload: bytes, first: str, date: s
         return [_record(fields, block)]
     records = [_record(fields | {"WARC-Segment-Number": 1}, parts[0])]
     for number, part in enumerate(parts[1:], 2):
-        records.append(_record({"WARC-Type": "continuation", "WARC-Record-ID": f"<{_ID}{page}:{number}>", "WARC-Date": date, "WARC-Segment-Origin-ID": name,
+        records.append(_record({"WARC-Type": "continuation", "WARC-Record-ID": f"<{_ID}{page}:{digest}:{number}>", "WARC-Date": date, "WARC-Segment-Origin-ID": name,
                                 "WARC-Segment-Number": number, "WARC-Segment-Total-Length": len(block) if number == len(parts) else None}, part))
     return records
 
@@ -86,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, *, page: str = "page_id", url: s
 
     Payloads are strings, stored as UTF-8, or bytes; null ones are empty.  Pages whose equal payloads have at least
     `least_bytes` revisit the one of the smallest id.  Ids are integers; rows of one id with different payloads get a
-    record each.
+    record each, and rows that repeat both are one page.
     """
     rows = pages.select(F.col(page).cast("long").alias("page"), F.col(url).alias("url"), F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")) \
         .withColumn("digest", F.sha1("payload"))
@@ -128,8 +132,9 @@ def _parsed(values: DataFrame) -> DataFrame:
 
 
 @F.arrow_udf(BinaryType())
-def _payload(blocks: pa.Array) -> pa.Array:
-    return pa.array([http_payload(b or b"") for b in blocks.to_pylist()], pa.binary())
+def _joined_payload(segments: pa.Array) -> pa.Array:
+    """The payload of a message that comes in segments."""
+    return pa.array([http_payload(b"".join(b or b"" for b in blocks)) for blocks in segments.to_pylist()], pa.binary())
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -147,9 +152,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     first = lambda c: F.max(F.when(F.col("origin").isNull(), F.col(c))).alias(c)
     joined = _parsed(values.where(in_segments).select(binary)).groupBy(F.coalesce("origin", "record").alias("record")) \
         .agg(*map(first, ("type", "uri", "refers_to", "digest")), F.array_sort(F.collect_set(segment)).alias("s")) \
-        .withColumn("block", F.aggregate("s.block", F.lit(b""), lambda a, b: F.concat(a, b))) \
-        .withColumn("whole", F.forall("s.whole", lambda w: w) & F.coalesce(F.element_at("s", -1)["total"] == F.octet_length("block"), F.lit(False))) \
-        .withColumn("payload", _payload("block"))
+        .withColumn("length", F.aggregate("s.block", F.lit(0).cast("long"), lambda n, b: n + F.octet_length(b))) \
+        .withColumn("whole", F.forall("s.whole", lambda w: w) & F.coalesce(F.element_at("s", -1)["total"] == F.col("length"), F.lit(False))) \
+        .withColumn("payload", _joined_payload("s.block"))
     return single.select(columns).union(joined.select(columns))
 
 
@@ -161,7 +166,7 @@ def payload_digest(payload: Column) -> Column:
 
 def archive_summary(records: DataFrame) -> DataFrame:
     """Per archived page: page_id, size and digest of its full payload, record type, and the page that it revisits."""
-    number = lambda c: F.substr(F.col(c), F.lit(len(_ID) + 1)).cast("long")
+    number = lambda c: F.split_part(F.substr(F.col(c), F.lit(len(_ID) + 1)), F.lit(":"), F.lit(1)).cast("long")
     named = F.regexp_replace("digest", "^sha1:", "")
     found = stored(records.select(
         number("record").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), F.octet_length("payload").cast("long").alias("payload_bytes"),
@@ -173,8 +178,8 @@ def archive_summary(records: DataFrame) -> DataFrame:
     return own.select(columns).union(revisits.select(columns))
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in a new shared folder, and list what the archives hold."""
+def archived_pages(spark: SparkSession, data_dir: str, segment_bytes: int = 1 << 13) -> DataFrame:
+    """Archive all pages in a new shared folder, longer ones in segments, and list what the archives hold."""
     path = shared_folder(spark)
-    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path, segment_bytes=segment_bytes)
     return archive_summary(read_archives(spark, path))
