@@ -3,14 +3,16 @@
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
 2.  The similarity bounds in how many shingles linked rows can differ, so the first shingles of each row, by hash,
     hold several of its partner's (see `shingles`).  Rows meet on the rarest of these.  What they connect is a block.
-3.  Each block is cut into tiles of rows, and pairs of tiles are multiplied as sparse document-by-shingle matrices.
-    Pairs whose overlap counts lie below the bound that their sizes set are dropped.  A tile pair gives the links
-    per row and a spanning forest, never all pairs.
+3.  Each block is cut into tiles of rows, larger blocks by set size first, and pairs of tiles that may hold linked
+    sizes are multiplied as sparse document-by-shingle matrices.  Pairs whose overlap counts lie below the bound that
+    their sizes set are dropped.  A tile pair gives the links per row and a spanning forest, never all pairs.
 4.  The forests join into components.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -49,13 +51,6 @@ def _set_columns(width: int, similarity: Similarity):
     return columns
 
 
-def _shingles(width: int):
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return _ragged([x for _, table in word_tables(texts, lower=True) for x in shingle_sets(table, width)])
-    return shingles
-
-
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many shingles each set on the left has in common with each on the right: a product of sparse matrices.
 
@@ -113,7 +108,7 @@ def tile_links(rows: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
     left = np.flatnonzero(rows["tile"] == rows["first"])
     right = left if same else np.flatnonzero(rows["tile"] == rows["second"])
     sizes, copies = rows["n"].to_numpy(), rows["copies"].to_numpy()
-    sets = [np.asarray(x, np.int64) for x in rows["shingles"]]
+    sets = rows["shingles"].tolist()
     found = [(np.zeros(0, np.int64),) * 2]
     for i, a in enumerate(_strips(left)):
         for b in _strips(right)[i if same else 0 :]:
@@ -165,8 +160,9 @@ def _meeting_blocks(sets: DataFrame, heads: DataFrame, similarity: Similarity) -
     row = ["n", "high", "low"]
     single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct(row)).alias("s")).select("id", "s.*")
     keys = sets.where("size(keys) > 0").join(single, ["id", *row], "left_semi") \
-        .select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key")).where("id is not null").repartition("key")  # one shuffle for both uses
-    shared = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
+        .select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key")).where("id is not null").repartition("key")
+    # this reads all columns of the keys, so that one shuffle serves both uses
+    shared = keys.groupBy("key").agg(F.count_if(F.col("n") > 0).alias("rows"), F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "rows")
     frequent_first = Window.partitionBy("id").orderBy(F.desc("rows"), "key")
     surely_common = F.least(F.lit(SPARE), F.ceil(F.col("n") * similarity.part / similarity.whole))
     rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") >= surely_common).select("id", "key"))
@@ -177,17 +173,23 @@ def _meeting_blocks(sets: DataFrame, heads: DataFrame, similarity: Similarity) -
 def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
     """Links within blocks, as forests of edges (a, b) and links per row (a = b)."""
     rows = blocks.join(heads.select(F.col("head").alias("node"), "copies", "n"), "node")
-    tiles = rows.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).cast("int").alias("tiles"))
-    rows = rows.drop("n").join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    rows = texts.join(rows, texts["id"] == rows["node"]) \
-        .select("component", "tiles", "tile", "id", "copies", _shingles(width)("words").alias("shingles"))
-    pairs = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id",
-        F.size("shingles").cast("long").alias("n"), "copies", "shingles")
+    tiles = F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).alias("tiles")
+    # sizes of linked rows lie in one band or in two that adjoin; a block of one tile needs no bands
+    step = max(math.log(similarity.whole / similarity.part), 1e-6) * (1 + 1e-9)
+    rows = rows.join(rows.groupBy("component").agg(tiles), "component") \
+        .select("component", "node", "copies", "n", F.when(F.col("tiles") > 1, F.floor(F.log("n") / step)).otherwise(0).cast("int").alias("band"))
+    bands = Window.partitionBy("component").orderBy("band")
+    before = lambda band: F.coalesce(F.sum("tiles").over(bands.rangeBetween(Window.unboundedPreceding, band)), F.lit(0))
+    numbered = rows.groupBy("component", "band").agg(tiles).select("component", "band", "tiles", before(-1).alias("start"), before(-2).alias("least"), before(1).alias("end"))
+    rows = rows.join(numbered, ["component", "band"]).withColumn("tile", F.col("start") + F.pmod(F.xxhash64("node"), "tiles"))
+    pairs = texts.join(rows, texts["id"] == rows["node"]).withColumn("other", F.explode(F.sequence("least", F.col("end") - 1))) \
+        .select("component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id", "copies", "words")
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        return tile_links(group, similarity)
+        # texts take less room than their sets on the way here
+        sets = [x for _, table in word_tables(pa.array(group.pop("words"), pa.string()), lower=True) for x in shingle_sets(table, width)]
+        group = group.assign(shingles=sets, n=[len(x) for x in sets])
+        return tile_links(group[group["n"] > 0], similarity)
 
     # the rows are few but their products take time, so tasks are not merged by size
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
