@@ -3,6 +3,7 @@
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
 2.  The similarity bounds in how many shingles linked rows can differ, so the first shingles of each row, by hash,
     hold several of its partner's (see `shingles`).  Rows meet on the rarest of these.  What they connect is a block.
+    A first product, of leading shingles alone, parts the blocks that shared passages hold together.
 3.  Each block is cut into tiles of rows, larger blocks by set size first, and pairs of tiles that may hold linked
     sizes are multiplied as sparse document-by-shingle matrices.  Pairs whose overlap counts lie below the bound that
     their sizes set are dropped.  A tile pair gives the links per row and a spanning forest, never all pairs.
@@ -101,8 +102,12 @@ def _strips(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[i : i + STRIP_ROWS] for i in range(0, len(rows), STRIP_ROWS)]
 
 
-def tile_links(rows: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
-    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row, and a forest of them."""
+def tile_links(rows: pd.DataFrame, similarity: Similarity, leading_only: bool = False) -> pd.DataFrame:
+    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row, and a forest of them.
+
+    With leading shingles only, links are the pairs that may be linked.
+    """
+    linked = similarity.may_link if leading_only else similarity.links
     rows = rows.sort_values(["n", "id"]).drop_duplicates("id").reset_index(drop=True)
     same = bool((rows["first"] == rows["second"]).all())
     left = np.flatnonzero(rows["tile"] == rows["first"])
@@ -114,7 +119,7 @@ def tile_links(rows: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
         for b in _strips(right)[i if same else 0 :]:
             if similarity.largest_partner(int(sizes[a[-1]])) < sizes[b[0]] or similarity.largest_partner(int(sizes[b[-1]])) < sizes[a[0]]:
                 continue
-            x, y = np.nonzero(similarity.links(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
+            x, y = np.nonzero(linked(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
             found.append((a[x], b[y]))
     x, y = (np.concatenate(k) for k in zip(*found))
     if same:
@@ -141,7 +146,8 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     heads = stored(classes)
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
-    blocks = _meeting_blocks(sets, heads, similarity)
+    single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct("n", "high", "low")).alias("s")).select("id", "s.*")
+    blocks = _parted_blocks(sets, single, _meeting_blocks(sets, single, similarity), similarity)
     edges = stored(_block_links(texts, blocks, heads, width, similarity))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))
@@ -150,16 +156,14 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _meeting_blocks(sets: DataFrame, heads: DataFrame, similarity: Similarity) -> DataFrame:
+def _meeting_blocks(sets: DataFrame, single: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows that may be linked, as blocks: node and component.
 
     Linked rows have SPARE leading shingles in common at least.  So each row may leave out all but one of that many,
     those that most rows hold, and still meets its partners on one of the rest.  Rows that share a frequent passage
     alone do not meet.
     """
-    row = ["n", "high", "low"]
-    single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct(row)).alias("s")).select("id", "s.*")
-    keys = sets.where("size(keys) > 0").join(single, ["id", *row], "left_semi") \
+    keys = sets.where("size(keys) > 0").join(single, ["id", "n", "high", "low"], "left_semi") \
         .select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key")).where("id is not null").repartition("key")
     # this reads all columns of the keys, so that one shuffle serves both uses
     shared = keys.groupBy("key").agg(F.count_if(F.col("n") > 0).alias("rows"), F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "rows")
@@ -170,20 +174,42 @@ def _meeting_blocks(sets: DataFrame, heads: DataFrame, similarity: Similarity) -
     return stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
 
 
-def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Links within blocks, as forests of edges (a, b) and links per row (a = b)."""
-    rows = blocks.join(heads.select(F.col("head").alias("node"), "copies", "n"), "node")
+def _tiled(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows (component, node, n and others) with their tile, and the range of tiles that may hold their partners: least to end - 1."""
     tiles = F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n") / TILE_SHINGLES)).alias("tiles")
     # sizes of linked rows lie in one band or in two that adjoin; a block of one tile needs no bands
     step = max(math.log(similarity.whole / similarity.part), 1e-6) * (1 + 1e-9)
     rows = rows.join(rows.groupBy("component").agg(tiles), "component") \
-        .select("component", "node", "copies", "n", F.when(F.col("tiles") > 1, F.floor(F.log("n") / step)).otherwise(0).cast("int").alias("band"))
+        .withColumn("band", F.when(F.col("tiles") > 1, F.floor(F.log("n") / step)).otherwise(0).cast("int")).drop("tiles")
     bands = Window.partitionBy("component").orderBy("band")
     before = lambda band: F.coalesce(F.sum("tiles").over(bands.rangeBetween(Window.unboundedPreceding, band)), F.lit(0))
     numbered = rows.groupBy("component", "band").agg(tiles).select("component", "band", "tiles", before(-1).alias("start"), before(-2).alias("least"), before(1).alias("end"))
-    rows = rows.join(numbered, ["component", "band"]).withColumn("tile", F.col("start") + F.pmod(F.xxhash64("node"), "tiles"))
-    pairs = texts.join(rows, texts["id"] == rows["node"]).withColumn("other", F.explode(F.sequence("least", F.col("end") - 1))) \
-        .select("component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "id", "copies", "words")
+    return rows.join(numbered, ["component", "band"]).withColumn("tile", F.col("start") + F.pmod(F.xxhash64("node"), "tiles"))
+
+
+def _multiplied(rows: DataFrame, content: str, multiply) -> DataFrame:
+    """Links of every pair of tiles that may hold some, from tiled rows with `content`."""
+    pairs = rows.withColumn("other", F.explode(F.sequence("least", F.col("end") - 1))).select(
+        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", F.col("node").alias("id"), "n", "copies", content)
+    # the rows are few but their products take time, so tasks are not merged by size
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
+
+
+def _parted_blocks(sets: DataFrame, single: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The blocks without the pairs whose leading shingles rule a link out."""
+    rows = _tiled(blocks.join(single.withColumnRenamed("id", "node"), "node"), similarity).withColumn("copies", F.lit(1))
+    rows = rows.join(sets.select(F.col("id").alias("node"), "n", "high", "low", F.col("keys").alias("shingles")), ["node", "n", "high", "low"])
+
+    def multiply(group: pd.DataFrame) -> pd.DataFrame:
+        return tile_links(group, similarity, leading_only=True)
+
+    return stored(components(_multiplied(rows, "shingles", multiply).select("a", "b")))
+
+
+def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
+    """Links within blocks, as forests of edges (a, b) and links per row (a = b)."""
+    rows = _tiled(blocks.join(heads.select(F.col("head").alias("node"), "copies", "n"), "node"), similarity)
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
         # texts take less room than their sets on the way here
@@ -191,9 +217,7 @@ def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: i
         group = group.assign(shingles=sets, n=[len(x) for x in sets])
         return tile_links(group[group["n"] > 0], similarity)
 
-    # the rows are few but their products take time, so tasks are not merged by size
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
+    return _multiplied(texts.join(rows, texts["id"] == rows["node"]).drop("id"), "words", multiply)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ class Similarity:
         """Whether overlaps suffice, given the sizes of the two sets."""
         return self.whole * common >= self.part * (left + right - common)
 
+    def may_link(self, common: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether two sets of these sizes can be linked, given how many of their leading shingles agree."""
+        return common >= np.minimum(SPARE, -(-np.maximum(left, right) * self.part // self.whole))
+
     def largest_partner(self, size: int) -> int:
         return size * self.whole // self.part
 
