@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.conftest import assert_same_rows, table_dir
 from wearline.jobs.tables import load
@@ -46,6 +47,24 @@ def test_csv_inference_reads_missing_tokens_and_dates(spark, tmp_path):
     assert all(r.smart_255_raw is None for r in rows)
 
 
+def test_large_csv_files_without_line_breaks_are_read_by_several_tasks(spark, tmp_path):
+    path = os.path.join(str(tmp_path), "raw.csv")
+    # a made-up raw export with missing-value tokens
+    with open(path, "w") as f:
+        f.write("serial_number,date,failure,capacity_bytes\n")
+        f.writelines(f'"S, {i}",2021-03-01,0,{"NA" if i % 2 else i}\n' for i in range(20_000))
+    schema = StructType.fromDDL("serial_number string, date date, failure int, capacity_bytes double")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, shared = (read_csv_table(spark, path, schema=schema, line_breaks=b) for b in (True, False))
+        assert whole.select(F.spark_partition_id()).distinct().count() == 1 < shared.select(F.spark_partition_id()).distinct().count()
+        rows = {r.serial_number: r.capacity_bytes for r in shared.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert rows == {f"S, {i}": None if i % 2 else float(i) for i in range(20_000)}
+
+
 def test_load_dataset_renames_only_the_asset_column(spark, data_root, tmp_path):
     folder = table_dir(data_root, "sf0.001")
     trucks = load_dataset(spark, os.path.join(folder, "truck_readouts.parquet"), "scania")

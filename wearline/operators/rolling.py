@@ -79,8 +79,10 @@ def hot_asset_splits(rows: DataFrame, window: int, max_group_rows: int | None =
                .where(_unit_hash(ASSET, TIME) < rate)
                .distinct())
     ranked = sampled.withColumn("_k", F.row_number().over(Window.partitionBy(ASSET).orderBy(TIME)))
-    return (ranked.where(F.col("_k") % step == 0)
-            .groupBy(ASSET).agg(F.sort_array(F.collect_list(TIME)).alias(SPLITS)))
+    splits = (ranked.where(F.col("_k") % step == 0)
+              .groupBy(ASSET).agg(F.sort_array(F.collect_list(TIME)).alias(SPLITS)))
+    # the history is read again for each use of the splits unless they are written once
+    return splits.checkpoint() if spark.sparkContext.getCheckpointDir() else splits
 
 
 def _bucket_of(time: Column, splits: Column, steps: int) -> Column:

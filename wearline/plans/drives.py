@@ -63,9 +63,7 @@ def horizon_training_set(days: DataFrame, horizon_days: int = 60,
     """
     rows = drive_rows(days, ("train",), profile)
     order = value_order(rows, profile)
-    anchors = last_failure(rows, order)
-    near = horizon_filter(attach_failure_date(rows.join(anchors.select(ASSET), ASSET, "left_semi"), anchors),
-                          horizon_days)
+    near = horizon_filter(attach_failure_date(rows, last_failure(rows, order)), horizon_days)
     kept = keep_greatest(near, [ASSET, TIME], order)
     labelled = add_life_class(kept, profile, "days_to_failure")
     return labelled.select(F.col(ASSET).alias(profile.asset_col), F.col(TIME).alias(profile.time_col),

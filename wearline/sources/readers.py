@@ -46,16 +46,20 @@ def read_fleet_table(spark: SparkSession, path: str, table: str,
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None,
-                   date_cols: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> DataFrame:
+                   date_cols: tuple[str, ...] = (), required: tuple[str, ...] = (),
+                   line_breaks: bool = True) -> DataFrame:
     """Read headed CSV files.
 
+    Quoted fields may hold line breaks, so each file is read by one task.  With
+    ``line_breaks=False`` there must be none, and several tasks share a large file.
+
     Every field is read as text, missing-value tokens become NULL, and the rest is
     cast.  With a schema, its columns are found by name, so a reordered file still
     lands in the right columns, and a value that doesn't fit its type ends the read.
     Without one, types are inferred; a column with no value becomes double, and
     ``date_cols`` are parsed as dates.  ``required`` columns must be in the header.
     """
-    raw = spark.read.options(header=True, mode="FAILFAST", multiLine=True, escape='"', inferSchema=False).csv(path)
+    raw = spark.read.options(header=True, mode="FAILFAST", multiLine=line_breaks,escape='"', inferSchema=False).csv(path)
     _check_required(path, raw.columns, required)
     text = raw.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c) for c in raw.columns])
     if schema is None:
