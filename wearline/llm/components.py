@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from wearline.llm.storage import stored
 
+#: Edges up to which a step takes less time in one task than dealing them to many.
+FEW_EDGES = 100_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Columns node and component, the smallest node reachable, for every node of `edges` (integer columns a, b).
@@ -21,7 +24,8 @@ def components(edges: DataFrame) -> DataFrame:
         if size == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
         before = size
-        both = now.union(now.select("b", "a"))
+        near = now.coalesce(1) if size[0] <= FEW_EDGES else now
+        both = near.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))

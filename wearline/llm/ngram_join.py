@@ -1,13 +1,13 @@
 """N-gram Jaccard join: documents whose shingle sets overlap enough, by a blocked sparse matrix product.
 
 1.  Each text becomes its set of word shingles.  Texts of equal sets are one row of the incidence matrix.
-2.  The similarity bounds in how many shingles linked rows can differ, so the first shingles of each row, by hash,
-    hold several of its partner's (see `shingles`).  Rows meet on the rarest of these.  What they connect is a block.
-    A first product, of leading shingles alone, parts the blocks that shared passages hold together.
+2.  The similarity bounds in how many shingles linked rows can differ, so each row has keys, most of them standing for
+    several shingles, of which its partners hold some too (see `shingles`).  Rows meet on the rarest of these.  What
+    they connect is a block.
 3.  Each block is cut into tiles of rows, larger blocks by set size first, and pairs of tiles that may hold linked
     sizes are multiplied as sparse document-by-shingle matrices.  Pairs whose overlap counts lie below the bound that
-    their sizes set are dropped.  A tile pair gives the links per row and a spanning forest, never all pairs.
-4.  The forests join into components.
+    their sizes set are dropped.  A tile pair gives the links per row and the smallest row of its group, never all pairs.
+4.  The groups join into components.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.components import components
-from wearline.llm.shingles import SPARE, Similarity, leading, shingle_sets
+from wearline.llm.shingles import Similarity, meeting_keys, shingle_sets
 from wearline.llm.storage import stored
 from wearline.llm.words import mix, word_tables
 
@@ -38,17 +38,20 @@ def _ragged(parts: list[np.ndarray]) -> pa.Array:
 
 
 def _set_columns(width: int, similarity: Similarity):
-    @F.arrow_udf("n long, high long, low long, keys array<long>")
+    @F.arrow_udf("n long, high long, low long, meets array<struct<common int, keys array<long>>>")
     def columns(texts: pa.Array) -> pa.Array:
-        sizes, high, low, keys = [], [], [], []
+        sizes, high, low, groups, of_row = [], [], [], [], [0]
         for _, table in word_tables(texts, lower=True):
             for shingles in shingle_sets(table, width):
                 sizes.append(len(shingles))
                 high.append(np.bitwise_xor.reduce(mix(shingles, 5)))
                 low.append(np.add.reduce(mix(shingles, 6)))
-                keys.append(leading(shingles, similarity).copy())  # a view would hold the whole set
+                groups += [(common, keys.copy()) for common, keys in meeting_keys(shingles, similarity)]  # a view would hold the whole set
+                of_row.append(len(groups))
         ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)]
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *ids, _ragged(keys)], ["n", "high", "low", "keys"])
+        keys = pa.StructArray.from_arrays([pa.array([x for x, _ in groups], pa.int32()), _ragged([x for _, x in groups])], ["common", "keys"])
+        meets = pa.ListArray.from_arrays(pa.array(of_row, pa.int32()), keys)
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *ids, meets], ["n", "high", "low", "meets"])
     return columns
 
 
@@ -84,30 +87,25 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return common + np.bincount(pairs, minlength=common.size).reshape(common.shape)
 
 
-def spanning_links(n: int, x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
-    """Links that hold together what all links (x, y) between n rows hold together, without a look at each of them."""
-    root, kept = np.arange(n), []
+def linked_groups(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The group of each of n rows, where links (x, y) hold groups together, without a look at each link."""
+    root = np.arange(n)
     while len(x := x[differ := root[x] != root[y]]):
         y = y[differ]
-        ways = np.unique(np.append(root[x], root[y]), return_index=True)[1] % len(x)  # one way out of every tree
+        ways = np.unique(np.append(root[x], root[y]), return_index=True)[1] % len(x)  # one way out of every group
         for k in ways.tolist():
             a, b = root[x[k]], root[y[k]]
             if a != b:
-                kept.append((int(x[k]), int(y[k])))
                 root[root == max(a, b)] = min(a, b)
-    return kept
+    return root
 
 
 def _strips(rows: np.ndarray) -> list[np.ndarray]:
     return [rows[i : i + STRIP_ROWS] for i in range(0, len(rows), STRIP_ROWS)]
 
 
-def tile_links(rows: pd.DataFrame, similarity: Similarity, leading_only: bool = False) -> pd.DataFrame:
-    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row, and a forest of them.
-
-    With leading shingles only, links are the pairs that may be linked.
-    """
-    linked = similarity.may_link if leading_only else similarity.links
+def tile_links(rows: pd.DataFrame, similarity: Similarity) -> pd.DataFrame:
+    """Multiply one pair of tiles (columns tile, first, second, id, n, copies, shingles): links per row (a = b), and the smallest id of its group."""
     rows = rows.sort_values(["n", "id"]).drop_duplicates("id").reset_index(drop=True)
     same = bool((rows["first"] == rows["second"]).all())
     left = np.flatnonzero(rows["tile"] == rows["first"])
@@ -119,16 +117,18 @@ def tile_links(rows: pd.DataFrame, similarity: Similarity, leading_only: bool =
         for b in _strips(right)[i if same else 0 :]:
             if similarity.largest_partner(int(sizes[a[-1]])) < sizes[b[0]] or similarity.largest_partner(int(sizes[b[-1]])) < sizes[a[0]]:
                 continue
-            x, y = np.nonzero(linked(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
+            x, y = np.nonzero(similarity.links(overlaps([sets[k] for k in a], [sets[k] for k in b]), sizes[a][:, None], sizes[b][None, :]))
             found.append((a[x], b[y]))
     x, y = (np.concatenate(k) for k in zip(*found))
     if same:
         x, y = x[x < y], y[x < y]
     links = np.bincount(x, copies[y], len(rows)) + np.bincount(y, copies[x], len(rows))
     ids, found = rows["id"].to_numpy(), np.flatnonzero(links)
-    forest = np.array(spanning_links(len(rows), x, y), np.int64).reshape(-1, 2)
-    return pd.DataFrame({"a": np.append(ids[found], ids[forest[:, 0]]), "b": np.append(ids[found], ids[forest[:, 1]]),
-                         "links": np.append(links[found], np.zeros(len(forest)))}).astype("int64")
+    smallest = np.full(len(rows), np.iinfo(np.int64).max)
+    group = linked_groups(len(rows), x, y)
+    np.minimum.at(smallest, group, ids)
+    return pd.DataFrame({"a": np.append(ids[found], ids[found]), "b": np.append(ids[found], smallest[group[found]]),
+                         "links": np.append(links[found], np.zeros(len(found)))}).astype("int64")
 
 
 def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str = "text", width: int = 3,
@@ -147,8 +147,7 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
     single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct("n", "high", "low")).alias("s")).select("id", "s.*")
-    blocks = _parted_blocks(sets, single, _meeting_blocks(sets, single, similarity), similarity)
-    edges = stored(_block_links(texts, blocks, heads, width, similarity))
+    edges = stored(_block_links(texts, _meeting_blocks(sets, single), heads, width, similarity))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))
     return members.join(grown, members["head"] == grown["node"], "left").join(links, members["head"] == links["a"], "left").select(
@@ -156,20 +155,18 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _meeting_blocks(sets: DataFrame, single: DataFrame, similarity: Similarity) -> DataFrame:
+def _meeting_blocks(sets: DataFrame, single: DataFrame) -> DataFrame:
     """Rows that may be linked, as blocks: node and component.
 
-    Linked rows have SPARE leading shingles in common at least.  So each row may leave out all but one of that many,
-    those that most rows hold, and still meets its partners on one of the rest.  Rows that share a frequent passage
-    alone do not meet.
+    Linked rows surely have some keys in common.  So each row may leave out all but one of that many, those that most
+    rows hold, and still meets its partners on one of the rest.
     """
-    keys = sets.where("size(keys) > 0").join(single, ["id", "n", "high", "low"], "left_semi") \
-        .select("id", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key")).where("id is not null").repartition("key")
+    keys = sets.join(single, ["id", "n", "high", "low"], "left_semi").where("id is not null").select("id", F.inline("meets")) \
+        .select("id", "common", F.explode("keys").alias("key")).repartition("key")
     # this reads all columns of the keys, so that one shuffle serves both uses
-    shared = keys.groupBy("key").agg(F.count_if(F.col("n") > 0).alias("rows"), F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "rows")
-    frequent_first = Window.partitionBy("id").orderBy(F.desc("rows"), "key")
-    surely_common = F.least(F.lit(SPARE), F.ceil(F.col("n") * similarity.part / similarity.whole))
-    rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") >= surely_common).select("id", "key"))
+    shared = keys.groupBy("key").agg(F.count_if(F.col("common") > 0).alias("rows"), F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "rows")
+    frequent_first = Window.partitionBy("id", "common").orderBy(F.desc("rows"), "key")
+    rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") >= F.col("common")).select("id", "key"))
     meeting = rare.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
     return stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
 
@@ -187,28 +184,8 @@ def _tiled(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.join(numbered, ["component", "band"]).withColumn("tile", F.col("start") + F.pmod(F.xxhash64("node"), "tiles"))
 
 
-def _multiplied(rows: DataFrame, content: str, multiply) -> DataFrame:
-    """Links of every pair of tiles that may hold some, from tiled rows with `content`."""
-    pairs = rows.withColumn("other", F.explode(F.sequence("least", F.col("end") - 1))).select(
-        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", F.col("node").alias("id"), "n", "copies", content)
-    # the rows are few but their products take time, so tasks are not merged by size
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
-
-
-def _parted_blocks(sets: DataFrame, single: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The blocks without the pairs whose leading shingles rule a link out."""
-    rows = _tiled(blocks.join(single.withColumnRenamed("id", "node"), "node"), similarity).withColumn("copies", F.lit(1))
-    rows = rows.join(sets.select(F.col("id").alias("node"), "n", "high", "low", F.col("keys").alias("shingles")), ["node", "n", "high", "low"])
-
-    def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        return tile_links(group, similarity, leading_only=True)
-
-    return stored(components(_multiplied(rows, "shingles", multiply).select("a", "b")))
-
-
 def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Links within blocks, as forests of edges (a, b) and links per row (a = b)."""
+    """Links within blocks: per row of a tile pair their number (a = b), and an edge (a, b) to the smallest row of its group."""
     rows = _tiled(blocks.join(heads.select(F.col("head").alias("node"), "copies", "n"), "node"), similarity)
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
@@ -217,7 +194,11 @@ def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: i
         group = group.assign(shingles=sets, n=[len(x) for x in sets])
         return tile_links(group[group["n"] > 0], similarity)
 
-    return _multiplied(texts.join(rows, texts["id"] == rows["node"]).drop("id"), "words", multiply)
+    pairs = texts.join(rows, texts["id"] == rows["node"]).drop("id").withColumn("other", F.explode(F.sequence("least", F.col("end") - 1))).select(
+        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", F.col("node").alias("id"), "n", "copies", "words")
+    # the rows are few but their products take time, so tasks are not merged by size
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "component", "first", "second").groupBy("component", "first", "second").applyInPandas(multiply, "a long, b long, links long")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
