@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.components import components
+from wearline.llm.marks import marked
 from wearline.llm.shingles import Similarity, meeting_keys, shingle_sets
 from wearline.llm.storage import stored
 from wearline.llm.words import mix, word_tables
 
 #: Most rows, and shingles, of a tile; rows multiplied at once.
 TILE_ROWS, TILE_SHINGLES, STRIP_ROWS = 1024, 1 << 20, 256
+#: Bits of a key that are left out.  The rest tells keys apart well enough, and what chance brings together is not linked.
+KEY_CUT = 24
 #: A shingle's column counts as dense if it adds to more than one pair of rows in so many.
 DENSE_SHARE = 256
 
@@ -46,7 +49,7 @@ def _set_columns(width: int, similarity: Similarity):
                 sizes.append(len(shingles))
                 high.append(np.bitwise_xor.reduce(mix(shingles, 5)))
                 low.append(np.add.reduce(mix(shingles, 6)))
-                groups += [(common, keys.copy()) for common, keys in meeting_keys(shingles, similarity)]  # a view would hold the whole set
+                groups += [(common, keys >> np.uint64(KEY_CUT)) for common, keys in meeting_keys(shingles, similarity)]
                 of_row.append(len(groups))
         ids = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (high, low)]
         keys = pa.StructArray.from_arrays([pa.array([x for x, _ in groups], pa.int32()), _ragged([x for _, x in groups])], ["common", "keys"])
@@ -146,8 +149,9 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
     heads = stored(classes)
     members = sets.select("id", "high", "low", "n").join(heads, ["high", "low", "n"], "left") \
         .select("id", "n", F.coalesce("head", "id").alias("head"), F.coalesce("copies", F.lit(1)).alias("copies"))
-    single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct("n", "high", "low")).alias("s")).select("id", "s.*")
-    edges = stored(_block_links(texts, _meeting_blocks(sets, single), heads, width, similarity))
+    single = heads.groupBy(F.col("head").alias("id")).agg(F.min(F.struct("n", "high", "low")).alias("s"), F.count("*").alias("sets"))
+    replaced = stored(members.where("id != head").select("id").union(single.where("sets > 1").select("id")))
+    edges = stored(_block_links(texts, _meeting_blocks(sets, single.select("id", "s.*"), replaced), heads, width, similarity))
     grown = components(edges.select("a", "b"))
     links = edges.groupBy("a").agg(F.sum("links").alias("links"))
     return members.join(grown, members["head"] == grown["node"], "left").join(links, members["head"] == links["a"], "left").select(
@@ -155,18 +159,19 @@ def jaccard_components(documents: DataFrame, *, doc: str = "doc_id", text: str =
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _meeting_blocks(sets: DataFrame, single: DataFrame) -> DataFrame:
-    """Rows that may be linked, as blocks: node and component.
+def _meeting_blocks(sets: DataFrame, single: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Rows that may be linked, as blocks: node and component.  Ids in `replaced` have sets that are not in `single`.
 
     Linked rows surely have some keys in common.  So each row may leave out all but one of that many, those that most
     rows hold, and still meets its partners on one of the rest.
     """
-    keys = sets.join(single, ["id", "n", "high", "low"], "left_semi").where("id is not null").select("id", F.inline("meets")) \
-        .select("id", "common", F.explode("keys").alias("key")).repartition("key")
-    # this reads all columns of the keys, so that one shuffle serves both uses
-    shared = keys.groupBy("key").agg(F.count_if(F.col("common") > 0).alias("rows"), F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "rows")
+    rows = marked(sets.where("n > 0 and id is not null"), "id", replaced)
+    rows = rows.where("not marked").select("id", "meets").union(rows.where("marked").join(single, ["id", "n", "high", "low"], "left_semi").select("id", "meets"))
+    keys = rows.select("id", F.inline("meets")).select("id", "common", F.explode("keys").alias("key"))
+    same_key = Window.partitionBy("key")
+    shared = keys.select("*", F.count("*").over(same_key).alias("rows"), F.min("id").over(same_key).alias("b"), F.max("id").over(same_key).alias("c")).where("b < c")
     frequent_first = Window.partitionBy("id", "common").orderBy(F.desc("rows"), "key")
-    rare = stored(keys.join(shared, "key").withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") >= F.col("common")).select("id", "key"))
+    rare = stored(shared.withColumn("place", F.row_number().over(frequent_first)).where(F.col("place") >= F.col("common")).select("id", "key"))
     meeting = rare.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("c")).where("b < c").select("key", "b")
     return stored(components(rare.join(meeting, "key").select(F.col("id").alias("a"), "b").distinct()))
 
@@ -194,6 +199,7 @@ def _block_links(texts: DataFrame, blocks: DataFrame, heads: DataFrame, width: i
         group = group.assign(shingles=sets, n=[len(x) for x in sets])
         return tile_links(group[group["n"] > 0], similarity)
 
+    texts = marked(texts, "id", blocks.select("node")).where("marked")
     pairs = texts.join(rows, texts["id"] == rows["node"]).drop("id").withColumn("other", F.explode(F.sequence("least", F.col("end") - 1))).select(
         "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", F.col("node").alias("id"), "n", "copies", "words")
     # the rows are few but their products take time, so tasks are not merged by size
@@ -213,7 +219,8 @@ def without_near_copies(documents: DataFrame, *, doc: str = "doc_id", text: str
     Of rows that repeat an id one stays.  Rows without an id all stay, as nothing tells which of them to keep.
     """
     named = documents.where(F.col(doc).isNotNull())
-    groups = jaccard_components(named, doc=doc, text=text, width=width, similarity=similarity)
-    kept = groups.where(F.col(doc) == F.col("component_id")).select(doc).distinct()
-    one_each = named.join(kept, doc, "left_semi").dropDuplicates([doc])
-    return one_each.unionByName(documents.where(F.col(doc).isNull()))
+    groups = stored(jaccard_components(named, doc=doc, text=text, width=width, similarity=similarity)
+                    .groupBy(doc).agg(F.count("*").alias("rows"), F.max(F.col(doc) == F.col("component_id")).alias("kept")))
+    named = marked(named, doc, groups.where("rows > 1 or not kept").select(doc))  # all others stay as they are, without a shuffle
+    one_each = named.where("marked").join(groups.where("kept").select(doc), doc, "left_semi").dropDuplicates([doc])
+    return named.where("not marked").unionByName(one_each).drop("marked").unionByName(documents.where(F.col(doc).isNull()))
