@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from wearline.llm.suffix_dedup import without_repeated_bytes
+from wearline.llm.suffix_dedup import _suffix_finder, without_repeated_bytes
 
 
 def _expected(rows, window):
@@ -47,5 +49,18 @@ def test_removal_equals_a_count_of_all_windows(spark, rows, window, bucket_rows)
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got), key=str) == _expected(rows, window)
 
 
+def test_memory_of_a_task_does_not_follow_its_batch():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=4000)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"id": range(1000), "version": [0] * 1000, "words": texts})
+    list(_suffix_finder(400)(iter([batch])))  # tables that are made once
+    tracemalloc.start()
+    for _ in _suffix_finder(400)(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def test_no_texts_no_rows(spark):
     assert without_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
