@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wearline.operators.panel import build_panel, value_order
+from wearline.operators.panel import build_panel, keep_greatest, value_order
 from wearline.operators.snapshot import last_readout
 from wearline.profiles import DRIVES, TRUCKS
 from wearline.sources.readers import read_fleet_table
@@ -75,3 +75,12 @@ def test_absent_sensor_stays_absent(spark, tmp_path):
     df = read_fleet_table(spark, path, "truck_readouts")
     assert df.columns == ["vehicle_id", "time_step", "split"]
     assert not math.isnan(build_panel(df, TRUCKS).first().time)
+
+
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    """A sort of file parts as they are read needs memory for all that a part unpacks to."""
+    rows = spark.createDataFrame([(1, 0.0, 1.0), (1, -0.0, 2.0), (1, None, 3.0), (1, None, None)], "Asset_ID long, time double, x double")
+    best = keep_greatest(rows, ["Asset_ID", "time"], ["x"])
+    above, below = best._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Sort" in above and "Sort" not in below
+    assert sorted(r.x for r in best.collect()) == [2.0, 3.0]
