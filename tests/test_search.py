@@ -7,6 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from tests.conftest import table_dir
 from wearline.jobs import drives, search
@@ -34,6 +37,18 @@ def test_held_out_features_know_nothing_of_their_own_fold(spark, tmp_path):
     assert sorted(got) == [[2.0, 0.0], [1000.0, 0.0]]  # filled by the median of a and b; a category they lack gives zeros
 
 
+@pytest.mark.parametrize("balanced", [False])
+def test_forests_are_fitted_on_no_more_partitions_than_cores(spark, monkeypatch, balanced):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    rows = [(i % 2, i % 3 // 2, float(i % 3 // 2), Vectors.dense([i % 3])) for i in range(300)]
+    schema = StructType().add(FOLD, IntegerType()).add("label", IntegerType()).add("label_d", DoubleType()).add("features", VectorUDT())
+    ready = spark.createDataFrame(rows, schema).repartition(3 * cores)
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda forest, data: seen.append(data.rdd.getNumPartitions()) or fit(forest, data))
+    assert search.held_out_cost(ready, 0, ((0, 1), (1, 0)), trees=3, max_depth=2, balanced=balanced) == 0
+    assert len(seen) == 1 and seen[0] <= cores
+
+
 def _numpy_fill(values, strategy):
     known = np.array([v for v in values if v is not None and v == v])
     if strategy == "most_frequent":
