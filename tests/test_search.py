@@ -37,7 +37,7 @@ def test_held_out_features_know_nothing_of_their_own_fold(spark, tmp_path):
     assert sorted(got) == [[2.0, 0.0], [1000.0, 0.0]]  # filled by the median of a and b; a category they lack gives zeros
 
 
-@pytest.mark.parametrize("balanced", [False])
+@pytest.mark.parametrize("balanced", [False, True])
 def test_forests_are_fitted_on_no_more_partitions_than_cores(spark, monkeypatch, balanced):
     cores, seen = spark.sparkContext.defaultParallelism, []
     rows = [(i % 2, i % 3 // 2, float(i % 3 // 2), Vectors.dense([i % 3])) for i in range(300)]
