@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tests.conftest import table_dir
 from wearline.jobs import evaluation, models, trucks
 from wearline.learn.pipeline import generic_pipeline, random_forest, with_label_double
+from wearline.profiles import TRUCKS
 
 
 def test_forest_pipeline_learns_a_plain_pattern(spark):
@@ -20,6 +22,15 @@ def test_forest_pipeline_learns_a_plain_pattern(spark):
         assert all(r.label == r.p for r in out)
 
 
+def test_flows_fit_forests_on_no_more_partitions_than_cores(spark, monkeypatch):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    rows = spark.createDataFrame([(float(i % 2), "x", i % 2) for i in range(200)], "a double, c string, label int").repartition(3 * cores)
+    fit = Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda pipeline, data: seen.append(data.rdd.getNumPartitions()) or fit(pipeline, data))
+    models._fit_forest(rows, TRUCKS, ["a"], ["c"], 3, scale=False, max_depth=2)
+    assert len(seen) == 1 and seen[0] <= cores
+
+
 def test_truck_flow_scores_every_test_truck_once(spark, data_root):
     folder = table_dir(data_root, "sf0.01")
     preds = models.truck_train_and_score(spark, folder)

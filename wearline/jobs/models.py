@@ -21,8 +21,8 @@ from wearline.jobs import drives as D
 from wearline.jobs import trucks as T
 from wearline.learn.decisions import add_decisions
 from wearline.learn.pipeline import (
-    FEATURES, CostEvaluator, PreprocessConfig, add_balanced_weight, balanced_weights, generic_pipeline, preprocess_stages,
-    random_forest, with_label_double,
+    FEATURES, CostEvaluator, PreprocessConfig, add_balanced_weight, balanced_weights, generic_pipeline, one_part_per_core,
+    preprocess_stages, random_forest, with_label_double,
 )
 from wearline.learn.stages import MedianFillAndScale, MedianImputer, ModeImputer, most_frequent
 from wearline.metrics.evaluation import PRED, TRUE, classification_report, confusion_matrix, run_summary
@@ -151,7 +151,7 @@ def _fit_forest(train: DataFrame, profile, num: list[str], cat: list[str], trees
                 weight: bool = False, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:
     rf = random_forest(trees, seed=0, max_depth=max_depth, max_bins=max_bins, weight_col="weight" if weight else None)
     pipe = generic_pipeline(rf, profile, num, cat, scale=scale)
-    data = with_label_double(train)
+    data = one_part_per_core(with_label_double(train))
     if weight:
         data = add_balanced_weight(data)
     return pipe.fit(data)
@@ -322,7 +322,7 @@ def parameter_search(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
         prepared = Pipeline(stages=preprocess_stages(num, cat)).fit(data.where(~held))
         ready = write_table(prepared.transform(data).select("_fold", FEATURES, "label_d"), os.path.join(base, f"fold_{fold}"))
         for i, settings in enumerate(grid):
-            model = rf.fit(ready.where(~held), settings)
+            model = rf.fit(one_part_per_core(ready.where(~held)), settings)
             costs[i] += evaluator.evaluate(model.transform(ready.where(held))) / folds
     best = costs.index(min(costs))
     rows = [(int(g[rf.numTrees]), int(g[rf.maxDepth]), cost, i == best) for i, (g, cost) in enumerate(zip(grid, costs))]
