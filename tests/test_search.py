@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructType
 from tests.conftest import table_dir
 from wearline.jobs import drives, search
 from wearline.learn.folds import FOLD, add_folds
-from wearline.learn.pipeline import PreprocessConfig, preprocess_stages
+from wearline.learn.pipeline import PreprocessConfig, preprocess_stages, random_forest
 from wearline.operators.quantiles import quantiles_after_fill
 
 NAN = float("nan")
@@ -49,6 +49,15 @@ def test_forests_are_fitted_on_no_more_partitions_than_cores(spark, monkeypatch,
     assert len(seen) == 1 and seen[0] <= cores
 
 
+def test_forests_keep_the_nodes_of_rows_between_passes_and_grow_the_same_trees(spark):
+    rows = [(float(i * i % 7 % 3), Vectors.dense([i % 7, i % 11, i % 5])) for i in range(400)]
+    frame = spark.createDataFrame(rows, StructType().add("label_d", DoubleType()).add("features", VectorUDT())).coalesce(1)
+    forest = random_forest(4, max_depth=6)
+    assert forest.getCacheNodeIds()
+    kept, walked = (f.fit(frame).toDebugString.split("\n", 1)[1] for f in (forest, forest.copy().setCacheNodeIds(False)))
+    assert kept == walked and kept.count("Predict") > 8
+
+
 def _numpy_fill(values, strategy):
     known = np.array([v for v in values if v is not None and v == v])
     if strategy == "most_frequent":
